@@ -1,0 +1,24 @@
+WITH joined AS (
+    SELECT s.*, nb.monthly_return AS after_return
+    FROM volume_spikes s
+    LEFT JOIN monthly_base_metrics nb
+      ON nb.ticker = s.ticker AND nb.month_date = CAST(s.month_date + INTERVAL 1 MONTH AS DATE)
+), ahead AS (
+    SELECT *,
+           LEAD(after_return, 1) OVER w AS n1,
+           LEAD(after_return, 2) OVER w AS n2,
+           LEAD(after_return, 3) OVER w AS n3
+    FROM joined
+    WINDOW w AS (PARTITION BY ticker ORDER BY month_date)
+), cum AS (
+    SELECT *, (1 + COALESCE(n1, 0)) * (1 + COALESCE(n2, 0)) * (1 + COALESCE(n3, 0)) - 1 AS c3
+    FROM ahead
+    WHERE volume_spike_category <> 'Insufficient History'
+)
+SELECT monthly_metric_id, ticker, month_date, volume_spike_category, volume_price_pattern,
+       volume_ratio_to_6m_avg, monthly_return AS current_month_return,
+       n1 AS next_1m_return, n2 AS next_2m_return, n3 AS next_3m_return,
+       c3 AS next_3m_cumulative_return,
+       CASE WHEN n1 > 0 THEN 1 ELSE 0 END AS next_1m_positive,
+       CASE WHEN c3 > 0 THEN 1 ELSE 0 END AS next_3m_positive
+FROM cum

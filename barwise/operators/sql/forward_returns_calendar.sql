@@ -1,0 +1,18 @@
+WITH ahead AS (
+    SELECT s.*, b1.monthly_return AS n1, b2.monthly_return AS n2, b3.monthly_return AS n3
+    FROM volume_spikes s
+    LEFT JOIN monthly_base_metrics b1 ON b1.ticker = s.ticker AND b1.month_date = CAST(s.month_date + INTERVAL 1 MONTH AS DATE)
+    LEFT JOIN monthly_base_metrics b2 ON b2.ticker = s.ticker AND b2.month_date = CAST(s.month_date + INTERVAL 2 MONTH AS DATE)
+    LEFT JOIN monthly_base_metrics b3 ON b3.ticker = s.ticker AND b3.month_date = CAST(s.month_date + INTERVAL 3 MONTH AS DATE)
+    WHERE s.volume_spike_category <> 'Insufficient History'
+), cum AS (
+    SELECT *, (1 + COALESCE(n1, 0)) * (1 + COALESCE(n2, 0)) * (1 + COALESCE(n3, 0)) - 1 AS c3
+    FROM ahead
+)
+SELECT monthly_metric_id, ticker, month_date, volume_spike_category, volume_price_pattern,
+       volume_ratio_to_6m_avg, monthly_return AS current_month_return,
+       n1 AS next_1m_return, n2 AS next_2m_return, n3 AS next_3m_return,
+       c3 AS next_3m_cumulative_return,
+       CASE WHEN n1 > 0 THEN 1 ELSE 0 END AS next_1m_positive,
+       CASE WHEN c3 > 0 THEN 1 ELSE 0 END AS next_3m_positive
+FROM cum

@@ -1,0 +1,11 @@
+SELECT sector,
+       CAST(COUNT(*) AS BIGINT) AS years,
+       MIN(year) AS first_year,
+       MAX(year) AS last_year,
+       AVG(avg_january_excess_return) AS mean_excess,
+       REGR_SLOPE(avg_january_excess_return, year) AS slope_per_year,
+       arg_max_null(yoy_effect_change, year) AS latest_yoy_change
+FROM sector_seasonality
+WHERE month_number = 1 AND avg_january_excess_return IS NOT NULL
+GROUP BY sector
+HAVING COUNT(*) >= 2

@@ -1,0 +1,30 @@
+WITH g AS (
+    SELECT f.*,
+           COALESCE(f.volume_spike_category, 'Unknown') AS k1,
+           COALESCE(f.volume_price_pattern, 'Unknown') AS k2,
+           COALESCE(d.sector, 'Unknown') AS k3,
+           COALESCE(d.industry, 'Unknown') AS k4
+    FROM forward_returns f
+    JOIN clean_tickers d ON f.ticker = d.ticker
+    WHERE f.volume_spike_category IS NOT NULL
+)
+SELECT
+    md5(k1 || '|' || k2 || '|' || k3 || '|' || k4) AS pattern_analysis_id,
+    k1 AS volume_spike_category, k2 AS volume_price_pattern, k3 AS sector, k4 AS industry,
+    CAST(COUNT(*) AS BIGINT) AS pattern_occurrences,
+    CAST(COUNT(DISTINCT ticker) AS BIGINT) AS unique_tickers,
+    AVG(next_1m_return) AS avg_next_1m_return,
+    STDDEV_SAMP(next_1m_return) AS std_next_1m_return,
+    AVG(next_3m_cumulative_return) AS avg_next_3m_return,
+    STDDEV_SAMP(next_3m_cumulative_return) AS std_next_3m_return,
+    LEAST(SUM(CASE WHEN next_1m_positive = 1 THEN 1 ELSE 0 END) / COUNT(*), 1.0) AS next_1m_success_rate,
+    LEAST(SUM(CASE WHEN next_3m_positive = 1 THEN 1 ELSE 0 END) / COUNT(*), 1.0) AS next_3m_success_rate,
+    quantile_cont(next_1m_return, 0.05) AS next_1m_return_5th_percentile,
+    quantile_cont(next_1m_return, 0.25) AS next_1m_return_25th_percentile,
+    quantile_cont(next_1m_return, 0.75) AS next_1m_return_75th_percentile,
+    quantile_cont(next_1m_return, 0.95) AS next_1m_return_95th_percentile,
+    AVG(volume_ratio_to_6m_avg) AS avg_volume_ratio,
+    MAX(volume_ratio_to_6m_avg) AS max_volume_ratio,
+    LEAST(SUM(CASE WHEN volume_spike_category IN ('Extreme Spike (3x+)', 'Major Spike (2x-3x)') THEN 1 ELSE 0 END) / COUNT(*), 1.0) AS high_volume_spike_frequency
+FROM g
+GROUP BY k1, k2, k3, k4

@@ -1,0 +1,24 @@
+WITH rows_ AS (
+    SELECT volume_spike_category AS category, volume_ratio_to_6m_avg AS x,
+           next_1m_return AS y1, next_3m_cumulative_return AS y3
+    FROM forward_returns
+    UNION ALL
+    SELECT 'All', volume_ratio_to_6m_avg, next_1m_return, next_3m_cumulative_return
+    FROM forward_returns
+), stats AS (
+    SELECT category,
+           COUNT(*) FILTER (WHERE x IS NOT NULL AND y1 IS NOT NULL) AS n1,
+           COVAR_POP(x, y1) AS c1, STDDEV_POP(x) FILTER (WHERE y1 IS NOT NULL) AS sx1,
+           STDDEV_POP(y1) FILTER (WHERE x IS NOT NULL) AS sy1,
+           COUNT(*) FILTER (WHERE x IS NOT NULL AND y3 IS NOT NULL) AS n3,
+           COVAR_POP(x, y3) AS c3, STDDEV_POP(x) FILTER (WHERE y3 IS NOT NULL) AS sx3,
+           STDDEV_POP(y3) FILTER (WHERE x IS NOT NULL) AS sy3
+    FROM rows_
+    GROUP BY category
+)
+SELECT category AS volume_spike_category,
+       CAST(n1 AS BIGINT) AS n_pairs_1m,
+       CASE WHEN n1 >= 2 AND sx1 > 0 AND sy1 > 0 THEN c1 / (sx1 * sy1) END AS corr_ratio_next_1m,
+       CAST(n3 AS BIGINT) AS n_pairs_3m,
+       CASE WHEN n3 >= 2 AND sx3 > 0 AND sy3 > 0 THEN c3 / (sx3 * sy3) END AS corr_ratio_next_3m
+FROM stats
