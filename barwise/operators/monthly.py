@@ -42,14 +42,16 @@ def _returns(m: DataFrame) -> DataFrame:
     )
 
 
+MONTHLY_BAR_COLUMNS = [
+    "monthly_price_id", "ticker", "month_date", "month_open", "month_high", "month_low", "month_close",
+    "month_volume", "monthly_return", "monthly_price_range", "trading_days",
+]
+
+
 def monthly_bars(panel: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """Monthly open, high, low, close and volume for months with enough bars."""
     m = _returns(monthly_aggregate(panel, min_days))
-    return m.select(
-        surrogate_key("ticker", "month_date").alias("monthly_price_id"),
-        "ticker", "month_date", "month_open", "month_high", "month_low", "month_close",
-        "month_volume", "monthly_return", "monthly_price_range", "trading_days",
-    )
+    return m.withColumn("monthly_price_id", surrogate_key("ticker", "month_date")).select(*MONTHLY_BAR_COLUMNS)
 
 
 def monthly_base_metrics(panel: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:

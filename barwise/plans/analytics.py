@@ -164,3 +164,29 @@ def sector_seasonality(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def january_effect_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.january_effect_trend(build_sector_seasonality(spark, tables_dir))
+
+
+# Learned and exploratory views ----------------------------------------------
+
+def next_month_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-time logistic scores of next month's direction (train before 2024, score after)."""
+    from barwise.operators.learning import next_month_direction_model as fit_and_score
+
+    return fit_and_score(_forward(Tables(spark, tables_dir), "calendar"))
+
+
+def volatility_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means clusters of the tickers' volatility profiles."""
+    from barwise.operators.learning import volatility_profile_clusters as cluster
+
+    return cluster(build_stock_volatility_profile(spark, tables_dir))
+
+
+def split_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unadjusted split jumps in history, checked against the adjusted responses."""
+    from barwise.operators.monitoring import latest_response_bars
+    from barwise.operators.splits import split_detection as detect
+    from barwise.sources.responses import flatten_bar_responses
+
+    tb = Tables(spark, tables_dir)
+    return detect(tb.panel(), latest_response_bars(flatten_bar_responses(tb.responses)))

@@ -162,3 +162,35 @@ def rolling_price_snapshot(spark: SparkSession, tables_dir: str, day: str = SNAP
     return read_stored(spark, path, SNAPSHOT_SCHEMA).select("ticker", "c_date", "start_date", "price").where(
         F.col("c_date") == F.lit(str(dt.date.fromisoformat(day))).cast("date")
     )
+
+
+def model_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild and test the sixteen models from history and the company dimension."""
+    from barwise.plans.build import build_models
+
+    tb = Tables(spark, tables_dir)
+    summary, _ = build_models(spark, tb.history, tb.details, output_dir(spark, out_dir, "models"))
+    return summary
+
+
+def daily_run(spark: SparkSession, tables_dir: str, run_date: str = DAILY_RUN_DATE, out_dir: str | None = None) -> DataFrame:
+    """The whole daily job: load the day's responses, then rebuild and test the models.
+
+    Models are built only after the load has finished, over the loaded history.
+    """
+    from barwise.plans.build import build_models
+
+    tb = Tables(spark, tables_dir)
+    out = output_dir(spark, out_dir, "daily-run")
+    path = _history_copy(spark, tb, out)
+    ld.incremental_load(spark, path, tb.responses, tb.universe, run_date, out)
+    summary, _ = build_models(spark, ld.read_history(spark, path), tb.details, f"{out}/models")
+    return summary
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All declared data tests of the models, with the models they hold back."""
+    from barwise.plans.build import quality_report as report
+
+    tb = Tables(spark, tables_dir)
+    return report(spark, tb.history, tb.details)

@@ -10,6 +10,7 @@ present in the staged data and leaves every other partition alone.
 from __future__ import annotations
 
 import logging
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -23,12 +24,20 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`."""
+    """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
+
+    On a cluster the setting must name a folder every executor can reach.
+    Only a local-mode session without the setting gets a folder of its own.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="barwise-")
+        spark.conf.set(CHECKPOINT_DIR_CONF, root)
+        log.warning("local session without %s; using %s", CHECKPOINT_DIR_CONF, root)
     return root.rstrip("/")
 
 
