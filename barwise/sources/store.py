@@ -96,13 +96,16 @@ def replace_partitions(
     target: str,
     partition_by: Sequence[str],
     staging: str | None = None,
+    touched: Sequence[str] | None = None,
 ) -> None:
     """Replace exactly the partitions present in `new_content` at `target`.
 
     The content is staged first, so it may be computed from `target` itself;
     the copy from staging is a dynamic partition overwrite.  Partitions not in
-    `new_content` are left unchanged.  The staging folder is this call's own
-    and is removed afterwards.
+    `new_content` are left unchanged, except that values listed in `touched`
+    (single partition column only) that end up without rows are overwritten
+    with an empty dataset.  The staging folder is this call's own and is
+    removed afterwards.
     """
     staging = staging or fresh_dir(spark, "stage")
     write_table(new_content, staging, partition_by)
@@ -113,6 +116,12 @@ def replace_partitions(
         .partitionBy(*partition_by)
         .parquet(target)
     )
+    if touched and len(partition_by) == 1:
+        column = partition_by[0]
+        present = {r[0] for r in staged.select(column).distinct().collect()}
+        data_schema = T.StructType([f for f in new_content.schema.fields if f.name != column])
+        for value in sorted(set(touched) - present):
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{target}/{column}={value}")
     remove_own_dir(spark, staging)
 
 
