@@ -190,3 +190,9 @@ def split_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     tb = Tables(spark, tables_dir)
     return detect(tb.panel(), latest_response_bars(flatten_bar_responses(tb.responses)))
+
+
+def volume_price_outcomes_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The volume-spike outcome mart over calendar-aligned later returns (months t+1 to t+3)."""
+    tb = Tables(spark, tables_dir)
+    return vl.volume_price_outcomes(_forward(tb, "calendar"), tb.dimension())
