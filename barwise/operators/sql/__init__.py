@@ -37,8 +37,36 @@ READS: dict[str, tuple[str, ...]] = {
     "january_effect_calendar": ("seasonal_patterns",),
     "sector_seasonality": ("seasonal_patterns", "january_effect"),
     "january_effect_trend": ("sector_seasonality",),
+    "usable_responses": (),
+    "bar_elements": ("usable_responses",),
+    "flatten_bar_responses": ("bar_elements",),
+    "response_rejects": (),
+    "skipped_bar_elements": ("bar_elements",),
+    "read_bars": ("flatten_bar_responses",),
+    "tag_duplicates": ("read_bars",),
+    "response_fetch_summary": ("flatten_bar_responses", "response_rejects"),
+    "reconcile_responses_with_history": ("flatten_bar_responses", "compact_history"),
+    "purge_duplicates": (),
+    "audit_duplicates": (),
+    "duplicate_conflicts": (),
+    "load_batch_summary": (),
+    "catch_up_fetch_plan": (),
+    "universe_coverage": (),
+    "universe_symbol_anomalies": (),
+    "ohlc_violations": (),
+    "trading_gaps": ("clean_daily_panel",),
+    "stale_tickers": ("clean_daily_panel",),
+    "data_freshness": (),
+    "check_unique": ("clean_prices",),
+    "check_not_null": (),
+    "check_accepted_values": (),
+    "check_between": (),
+    "check_all_true": (),
 }
 
+# Statements that are building blocks of others, not results of their own.
+BUILDING_BLOCKS = ("usable_responses", "bar_elements")
+
 
 def statement(name: str) -> str:
     """The SELECT of one model, as stored beside this module."""
