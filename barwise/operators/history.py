@@ -246,29 +246,29 @@ def market_day_index(panel: DataFrame) -> DataFrame:
 
 
 def trading_gaps(panel: DataFrame) -> DataFrame:
-    """Runs of market days without a clean bar inside each ticker's trading span."""
-    days = market_day_index(panel).select("day", "day_idx")
-    present = panel.select("ticker", "trading_date").join(
-        days.withColumnRenamed("day", "trading_date"), "trading_date"
+    """Runs of market days without a clean bar inside each ticker's trading span.
+
+    Each present day carries its market-day number and the market days just
+    before and after it, so one join with the (calendar-bounded) day index
+    and one ordered window per ticker find every gap.
+    """
+    order = Window.orderBy("day")
+    days = market_day_index(panel).select(
+        F.col("day").alias("trading_date"),
+        "day_idx",
+        F.lead("day").over(order).alias("next_day"),
+        F.lag("day").over(order).alias("prev_day"),
     )
+    present = panel.select("ticker", "trading_date").join(days, "trading_date")
     w = Window.partitionBy("ticker").orderBy("day_idx")
-    steps = present.select("ticker", "day_idx", F.lag("day_idx").over(w).alias("prev_idx")).where(
-        F.col("day_idx") - F.col("prev_idx") > 1
-    )
-    start_days = days.select(F.col("day_idx").alias("start_idx"), F.col("day").alias("gap_start"))
-    end_days = days.select(F.col("day_idx").alias("end_idx"), F.col("day").alias("gap_end"))
-    gaps = steps.select(
-        "ticker",
-        (F.col("prev_idx") + 1).alias("start_idx"),
-        (F.col("day_idx") - 1).alias("end_idx"),
+    steps = present.select(
+        "ticker", "day_idx", "prev_day",
+        F.lag("day_idx").over(w).alias("prev_idx"),
+        F.lag("next_day").over(w).alias("gap_start"),
     )
-    return (
-        gaps.join(start_days, "start_idx")
-        .join(end_days, "end_idx")
-        .select(
-            "ticker", "gap_start", "gap_end",
-            (F.col("end_idx") - F.col("start_idx") + 1).cast("bigint").alias("missing_days"),
-        )
+    return steps.where(F.col("day_idx") - F.col("prev_idx") > 1).select(
+        "ticker", "gap_start", F.col("prev_day").alias("gap_end"),
+        (F.col("day_idx") - F.col("prev_idx") - 1).cast("bigint").alias("missing_days"),
     )
 
 

@@ -94,6 +94,58 @@ def volatility_ranks(volatility: DataFrame, bars: DataFrame) -> DataFrame:
     joined = volatility.select(*VOLATILITY_COLUMNS).join(
         bars.select("ticker", "month_date", *BAR_COLUMNS), ["ticker", "month_date"]
     )
+    return _rank_months(joined)
+
+
+def ranks_from_panel(panel: DataFrame, min_days: int = 15, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """`volatility_ranks` straight from the clean panel, in one monthly aggregate.
+
+    A month is ranked when it has at least `min_days` returns (volatility)
+    and `min_days` bars (monthly bars), which is exactly the inner join of
+    the two models.  Computing both from one aggregate over the panel with
+    its lagged close reads and compacts history once and needs no join.
+    """
+    w = Window.partitionBy("ticker").orderBy("trading_date")
+    prev = F.lag("close_price").over(w)
+    daily = panel.select(
+        "ticker", "trading_date", "open_price", "high_price", "low_price", "close_price", "trading_volume",
+        safe_div(F.col("close_price") - prev, prev).alias("daily_return"),
+    )
+    r = F.col("daily_return")
+    m = (
+        daily.groupBy("ticker", F.trunc("trading_date", "month").alias("month_date"))
+        .agg(
+            F.count(r).alias("trading_days"),
+            F.count("*").alias("bar_days"),
+            F.avg(r).alias("avg_daily_return"),
+            F.stddev_samp(r).alias("daily_return_stddev"),
+            F.min(r).alias("max_daily_loss"),
+            F.max(r).alias("max_daily_gain"),
+            F.min_by("open_price", "trading_date").alias("month_open"),
+            F.max("high_price").alias("month_high"),
+            F.min("low_price").alias("month_low"),
+            F.max_by("close_price", "trading_date").alias("month_close"),
+            F.sum("trading_volume").alias("month_volume"),
+        )
+        .where((F.col("trading_days") >= min_days) & (F.col("bar_days") >= min_days))
+    )
+    sd = F.col("daily_return_stddev")
+    opened = F.col("month_open")
+    months = m.select(
+        surrogate_key("ticker", "month_date").alias("volatility_id"),
+        "ticker", "month_date", "trading_days", "avg_daily_return", "daily_return_stddev",
+        (sd * F.lit(math.sqrt(periods))).alias("annualized_volatility"),
+        safe_div(F.col("avg_daily_return"), sd).alias("sharpe_ratio"),
+        "max_daily_loss", "max_daily_gain",
+        (F.col("max_daily_gain") - F.col("max_daily_loss")).alias("daily_return_range"),
+        "month_open", "month_high", "month_low", "month_close", "month_volume",
+        safe_div(F.col("month_close") - opened, opened).alias("monthly_return"),
+        safe_div(F.col("month_high") - F.col("month_low"), opened).alias("monthly_price_range"),
+    )
+    return _rank_months(months)
+
+
+def _rank_months(joined: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("month_date")
     sd = F.col("daily_return_stddev")
     ranked = joined.select(

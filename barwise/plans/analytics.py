@@ -45,8 +45,7 @@ def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ranks(tb: Tables) -> DataFrame:
-    panel = tb.panel()
-    return vo.volatility_ranks(vo.monthly_volatility(vo.daily_returns(panel)), mo.monthly_bars(panel))
+    return vo.ranks_from_panel(tb.panel())
 
 
 def volatility_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
