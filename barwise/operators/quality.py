@@ -154,42 +154,47 @@ MODEL_RULES: dict[str, list[Rule]] = {
 RESULT_SCHEMA = "model string, rule string, column_name string, failures bigint, passed boolean"
 
 
-def run_rules(spark: SparkSession, model: str, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Evaluate rules on one table; one row per rule with its failure count."""
-    parts: list[DataFrame] = []
+def rule_counts(spark: SparkSession, df: DataFrame, rules: Sequence[Rule]) -> tuple[int, list[tuple[str, str, int]]]:
+    """Row count and failure count of every rule, computed in one Spark job.
+
+    Not-null, accepted-value and range rules share one aggregate with the row
+    count; each unique rule adds one grouped count; type rules read only the
+    schema.  Returns (rows, [(rule, column, failures), ...]) in rule order.
+    """
     scan_rules = [r for r in rules if r.kind in ("not_null", "accepted_values", "between")]
-    if scan_rules:
-        counts = []
-        for i, r in enumerate(scan_rules):
-            c = F.col(r.column)
-            if r.kind == "not_null":
-                bad = c.isNull()
-            elif r.kind == "accepted_values":
-                bad = c.isNotNull() & ~c.isin(*r.values)
-            else:
-                bad = _outside(c, F.lit(r.lo), F.lit(r.hi))
-            counts.append(F.count_if(bad).alias(f"r{i}"))
-        agg = df.agg(*counts)
-        stack = ", ".join(f"'{r.kind}', '{r.column}', r{i}" for i, r in enumerate(scan_rules))
-        parts.append(
-            agg.selectExpr(f"stack({len(scan_rules)}, {stack}) AS (rule, column_name, failures)")
-        )
+    aggs = [F.count("*").alias("rows")]
+    for i, r in enumerate(scan_rules):
+        c = F.col(r.column)
+        if r.kind == "not_null":
+            bad = c.isNull()
+        elif r.kind == "accepted_values":
+            bad = c.isNotNull() & ~c.isin(*r.values)
+        else:
+            bad = _outside(c, F.lit(r.lo), F.lit(r.hi))
+        aggs.append(F.count_if(bad).alias(f"r{i}"))
+    stacked = ", ".join(["'_rows', '', rows"] + [f"'{r.kind}', '{r.column}', r{i}" for i, r in enumerate(scan_rules)])
+    parts = [df.agg(*aggs).selectExpr(f"stack({len(scan_rules) + 1}, {stacked}) AS (rule, column_name, failures)")]
     for r in rules:
         if r.kind == "unique":
             dup = check_unique(df, r.column).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))
             parts.append(dup.select(F.lit("unique").alias("rule"), F.lit(r.column).alias("column_name"), "failures"))
-    typed = [r for r in rules if r.kind == "column_type"]
-    if typed:
-        actual = {f.name: type_name(f.dataType) for f in df.schema.fields}
-        rows = [("column_type", r.column, 0 if actual.get(r.column) == r.type_ else 1) for r in typed]
-        parts.append(spark.createDataFrame(rows, "rule string, column_name string, failures bigint"))
-    if not parts:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    out = parts[0]
+    combined = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.lit(model).alias("model"), "rule", "column_name",
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+        combined = combined.unionByName(p)
+    found = {(row.rule, row.column_name): int(row.failures) for row in combined.collect()}
+    rows = found.pop(("_rows", ""))
+    actual = {f.name: type_name(f.dataType) for f in df.schema.fields}
+    results = []
+    for r in rules:
+        if r.kind == "column_type":
+            results.append((r.kind, r.column, 0 if actual.get(r.column) == r.type_ else 1))
+        else:
+            results.append((r.kind, r.column, found[(r.kind, r.column)]))
+    return rows, results
+
+
+def run_rules(spark: SparkSession, model: str, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Evaluate rules on one table; one row per rule with its failure count."""
+    _, results = rule_counts(spark, df, rules)
+    rows = [(model, kind, column, failures, failures == 0) for kind, column, failures in results]
+    return spark.createDataFrame(rows, RESULT_SCHEMA)

@@ -23,7 +23,7 @@ from barwise.operators import volatility as vo
 from barwise.operators import volume as vl
 from barwise.operators.clean import clean_prices, clean_tickers
 from barwise.operators.history import compact_history
-from barwise.operators.quality import MODEL_RULES, RESULT_SCHEMA, run_rules
+from barwise.operators.quality import MODEL_RULES, RESULT_SCHEMA, rule_counts
 from barwise.sources.store import fresh_dir, remove_own_dir
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,9 @@ MODELS: list[tuple[str, tuple[str, ...], Callable[[Inputs], DataFrame]]] = [
 ]
 
 
+REPORT_SCHEMA = "model string, rule string, column_name string, failures bigint, passed boolean, held_back boolean"
+
+
 def build_models(spark: SparkSession, history: DataFrame, details: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Build, test and publish all models under `out_dir`.
 
@@ -61,7 +64,7 @@ def build_models(spark: SparkSession, history: DataFrame, details: DataFrame, ou
     tables: Inputs = {"history": history, "details": details}
     ok = {"history": True, "details": True}
     counts: list[tuple[str, int]] = []
-    reports: list[DataFrame] = []
+    report: list[tuple] = []
     try:
         for name, reads, compute in MODELS:
             path = f"{build_dir}/{name}"
@@ -69,21 +72,17 @@ def build_models(spark: SparkSession, history: DataFrame, details: DataFrame, ou
             df.write.mode("overwrite").parquet(path)
             built = spark.read.schema(df.schema).parquet(path)
             tables[name] = built
-            report = run_rules(spark, name, built, MODEL_RULES.get(name, [])).cache()
-            failed = report.where(~F.col("passed")).count()
+            n, results = rule_counts(spark, built, MODEL_RULES.get(name, []))
+            failed = sum(1 for _, _, f in results if f)
             inputs_ok = all(ok.get(r, False) for r in reads)
             ok[name] = failed == 0 and inputs_ok
-            n = built.count()
             counts.append((name, n))
-            reports.append(report.withColumn("published", F.lit(ok[name])))
+            report += [(name, kind, col, f, f == 0, not ok[name]) for kind, col, f in results]
             if ok[name]:
                 built.write.mode("overwrite").parquet(f"{out_dir}/{name}")
             else:
                 log.warning("holding back %s: %d rules failed, inputs ok: %s", name, failed, inputs_ok)
-        quality = reports[0]
-        for r in reports[1:]:
-            quality = quality.unionByName(r)
-        quality.write.mode("overwrite").parquet(f"{out_dir}/quality_report")
+        spark.createDataFrame(report, REPORT_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/quality_report")
     finally:
         remove_own_dir(spark, build_dir)
     summary = spark.createDataFrame(counts, "model string, rows_written bigint")
@@ -91,24 +90,26 @@ def build_models(spark: SparkSession, history: DataFrame, details: DataFrame, ou
 
 
 def quality_report(spark: SparkSession, history: DataFrame, details: DataFrame) -> DataFrame:
-    """Every declared rule of every model, evaluated on lazily built models.
+    """Every declared rule of every model, evaluated on a build in a work folder.
 
     One row per rule: model, rule, column_name, failures, passed, and
-    held_back, which is true when the model's rules or any input failed.
+    held_back, which is true when the model's rules or any of its inputs
+    failed.  Models are written once to the work folder, so each is computed
+    once and its rules read it back.
     """
+    build_dir = fresh_dir(spark, "quality-build")
     tables: Inputs = {"history": history, "details": details}
     ok = {"history": True, "details": True}
-    parts = []
+    report: list[tuple] = []
     for name, reads, compute in MODELS:
-        tables[name] = compute(tables).cache()
-        report = run_rules(spark, name, tables[name], MODEL_RULES.get(name, [])).cache()
-        failed = report.where(~F.col("passed")).count()
-        ok[name] = failed == 0 and all(ok.get(r, False) for r in reads)
-        parts.append(report.withColumn("held_back", F.lit(not ok[name])))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        path = f"{build_dir}/{name}"
+        df = compute(tables)
+        df.write.mode("overwrite").parquet(path)
+        tables[name] = spark.read.schema(df.schema).parquet(path)
+        _, results = rule_counts(spark, tables[name], MODEL_RULES.get(name, []))
+        ok[name] = all(f == 0 for _, _, f in results) and all(ok.get(r, False) for r in reads)
+        report += [(name, kind, col, f, f == 0, not ok[name]) for kind, col, f in results]
+    return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 __all__ = ["MODELS", "RESULT_SCHEMA", "build_models", "quality_report"]

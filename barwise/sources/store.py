@@ -83,8 +83,18 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large partition value
+    over several tasks and merge small ones, so each task writes few, well
+    sized files instead of one small file per partition value.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+    writer = for_partitioned_write(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -111,7 +121,7 @@ def replace_partitions(
     write_table(new_content, staging, partition_by)
     staged = spark.read.option("basePath", staging).schema(new_content.schema).parquet(staging)
     (
-        staged.write.mode("overwrite")
+        for_partitioned_write(staged, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(target)
