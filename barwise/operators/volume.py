@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barwise.functions import band, flag, pattern_key, safe_div
+from barwise.operators.quantiles import exact_percentiles
+from barwise.sources.store import fresh_dir
 
 # Spike label by the ratio of volume to its trailing mean, tried from the top.
 SPIKE_BANDS = (
@@ -127,7 +129,7 @@ def _outcome_groups(forward: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def _outcome_aggregates(distinct_tickers: Column, quantiles: Column) -> list[Column]:
+def _outcome_aggregates(distinct_tickers: Column, quantiles: Column | None) -> list[Column]:
     n = F.count("*")
     return [
         n.alias("pattern_occurrences"),
@@ -138,7 +140,7 @@ def _outcome_aggregates(distinct_tickers: Column, quantiles: Column) -> list[Col
         F.stddev_samp("next_3m_cumulative_return").alias("std_next_3m_return"),
         F.least(F.count_if(F.col("next_1m_positive") == 1) / n, F.lit(1.0)).alias("next_1m_success_rate"),
         F.least(F.count_if(F.col("next_3m_positive") == 1) / n, F.lit(1.0)).alias("next_3m_success_rate"),
-        quantiles.alias("q"),
+        *([quantiles.alias("q")] if quantiles is not None else []),
         F.avg("volume_ratio_to_6m_avg").alias("avg_volume_ratio"),
         F.max("volume_ratio_to_6m_avg").alias("max_volume_ratio"),
         F.least(F.count_if(F.col("volume_spike_category").isin(*HIGH_SPIKES)) / n, F.lit(1.0)).alias(
@@ -148,12 +150,17 @@ def _outcome_aggregates(distinct_tickers: Column, quantiles: Column) -> list[Col
 
 
 def _outcome_select(agg: DataFrame) -> DataFrame:
+    percentiles = (
+        [F.col("q")[i].alias(name) for i, name in enumerate(PERCENTILE_COLUMNS)]
+        if "q" in agg.columns
+        else PERCENTILE_COLUMNS
+    )
     return agg.select(
         pattern_key(*OUTCOME_KEYS).alias("pattern_analysis_id"),
         *OUTCOME_KEYS,
         "pattern_occurrences", "unique_tickers", "avg_next_1m_return", "std_next_1m_return",
         "avg_next_3m_return", "std_next_3m_return", "next_1m_success_rate", "next_3m_success_rate",
-        *[F.col("q")[i].alias(name) for i, name in enumerate(PERCENTILE_COLUMNS)],
+        *percentiles,
         "avg_volume_ratio", "max_volume_ratio", "high_volume_spike_frequency",
     )
 
@@ -163,14 +170,17 @@ def volume_price_outcomes(forward: DataFrame, dim: DataFrame) -> DataFrame:
 
     Tickers missing from the dimension drop out (inner join).  Success rates
     divide by all rows, so a missing later return counts as a failure.
-    Percentiles are exact and linearly interpolated; a group's distinct
-    values meet in one task, so for very large inputs use
-    `approx_volume_price_outcomes`.
+    Percentiles are exact and linearly interpolated, computed by
+    `exact_percentiles`, which never gathers a whole group in one task.
     """
-    groups = _outcome_groups(forward, dim)
-    q = F.percentile("next_1m_return", list(PERCENTILES))
-    agg = groups.groupBy(*OUTCOME_KEYS).agg(*_outcome_aggregates(F.count_distinct("ticker"), q))
-    return _outcome_select(agg)
+    grouped = _outcome_groups(forward, dim)
+    # Two passes read the labelled rows, so they are written once.
+    path = fresh_dir(forward.sparkSession, "outcome-rows")
+    grouped.write.parquet(path)
+    groups = forward.sparkSession.read.schema(grouped.schema).parquet(path)
+    agg = groups.groupBy(*OUTCOME_KEYS).agg(*_outcome_aggregates(F.count_distinct("ticker"), None))
+    pct = exact_percentiles(groups, OUTCOME_KEYS, "next_1m_return", PERCENTILES, PERCENTILE_COLUMNS)
+    return _outcome_select(agg.join(pct, OUTCOME_KEYS, "left"))
 
 
 def approx_volume_price_outcomes(forward: DataFrame, dim: DataFrame, accuracy: int = 10_000, rsd: float = 0.01) -> DataFrame:
