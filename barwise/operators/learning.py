@@ -11,6 +11,7 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringInd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 DIRECTION_SPLIT = "2024-01-01"
 
@@ -66,6 +67,18 @@ def volatility_profile_clusters(profile: DataFrame, k: int = 4, seed: int = 7) -
     """
     cols = PROFILE_FEATURES
     data = profile.select("ticker", "sector", "industry", *[F.col(c).cast("double").alias(c) for c in cols])
+    # There cannot be more clusters than distinct profiles.
+    n = data.select(*cols).distinct().count()
+    if n < 2:
+        # Every ticker has the same profile: one cluster, at distance 0.
+        stats = data.agg(
+            F.count("*").alias("cluster_size"), F.avg("high_vol_frequency").alias("cluster_high_vol_frequency")
+        ).withColumn("cluster", F.lit(0))
+        return data.withColumn("cluster", F.lit(0)).join(stats, "cluster").select(
+            "ticker", "sector", "industry", "cluster", "cluster_size", "cluster_high_vol_frequency",
+            *cols, F.lit(0.0).alias("distance"),
+        )
+    k = min(k, n)
     imputed = [f"{c}_i" for c in cols]
     pipeline = Pipeline(
         stages=[
@@ -91,8 +104,6 @@ def volatility_profile_clusters(profile: DataFrame, k: int = 4, seed: int = 7) -
     stats = with_dist.groupBy("raw_cluster").agg(
         F.count("*").alias("cluster_size"), F.avg("high_vol_frequency").alias("cluster_high_vol_frequency")
     )
-    from pyspark.sql.window import Window
-
     order = stats.withColumn(
         "cluster", (F.row_number().over(Window.orderBy(F.desc("cluster_high_vol_frequency"), "raw_cluster")) - 1).cast("int")
     )

@@ -19,10 +19,21 @@ MS_PER_DAY = 86_400_000
 BAR_FIELDS = (("o", "open"), ("c", "close"), ("v", "volume"), ("h", "high"), ("l", "low"))
 
 
+def parse_day(value: str | dt.date) -> dt.date:
+    """A run bound as a date: ISO 'YYYY-MM-DD' or day-first 'DD-MM-YYYY'."""
+    if isinstance(value, dt.date):
+        return value
+    text = str(value).strip()
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return dt.datetime.strptime(text, "%d-%m-%Y").date()
+
+
 def _as_date(value: str | dt.date | Column) -> Column:
     if isinstance(value, Column):
         return value.cast("date")
-    return F.lit(str(value)).cast("date")
+    return F.lit(parse_day(value).isoformat()).cast("date")
 
 
 def with_parsed_body(responses: DataFrame) -> DataFrame:

@@ -304,3 +304,9 @@ def test_tag_purge_and_compact(spark):
     assert purge_duplicates(history).count() == 2
     compacted = compact_history(history).collect()
     assert len(compacted) == 1 and compacted[0].upload_d == D(2024, 1, 3)
+
+
+def test_run_bounds_accept_day_first_dates():
+    from barwise.sources.responses import parse_day
+
+    assert parse_day("18-02-2025") == D(2025, 2, 18) == parse_day("2025-02-18")
