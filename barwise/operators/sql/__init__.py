@@ -62,6 +62,15 @@ READS: dict[str, tuple[str, ...]] = {
     "check_accepted_values": (),
     "check_between": (),
     "check_all_true": (),
+    "daily_incremental_load": ("flatten_bar_responses",),
+    "range_backfill_load": ("flatten_bar_responses",),
+    "backfill_then_replicate": ("range_backfill_load",),
+    "history_replication": (),
+    "publish_mart": ("stock_volatility_profile",),
+    "streaming_bar_ingest": ("flatten_bar_responses",),
+    "streaming_latest_close": ("flatten_bar_responses",),
+    "streaming_duplicate_audit": ("flatten_bar_responses",),
+    "streaming_monthly_bars": ("streaming_bar_ingest",),
 }
 
 # Statements that are building blocks of others, not results of their own.

@@ -120,8 +120,9 @@ def replace_partitions(
     staging = staging or fresh_dir(spark, "stage")
     write_table(new_content, staging, partition_by)
     staged = spark.read.option("basePath", staging).schema(new_content.schema).parquet(staging)
+    # Staged files already hold one partition value each, so the copy needs no shuffle.
     (
-        for_partitioned_write(staged, partition_by).write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(target)
