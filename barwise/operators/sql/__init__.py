@@ -71,6 +71,12 @@ READS: dict[str, tuple[str, ...]] = {
     "streaming_latest_close": ("flatten_bar_responses",),
     "streaming_duplicate_audit": ("flatten_bar_responses",),
     "streaming_monthly_bars": ("streaming_bar_ingest",),
+    "model_build": (
+        "clean_daily_panel", "clean_tickers", "daily_returns", "monthly_volatility", "monthly_bars",
+        "volatility_ranks", "stock_volatility_profile", "volatility_timeseries", "monthly_base_metrics",
+        "volume_spikes", "forward_returns", "volume_price_outcomes", "monthly_returns", "seasonal_patterns",
+        "january_effect", "sector_seasonality",
+    ),
 }
 
 # Statements that are building blocks of others, not results of their own.

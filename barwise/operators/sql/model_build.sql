@@ -1,0 +1,16 @@
+SELECT 'clean_prices' AS model, CAST(COUNT(*) AS BIGINT) AS rows_written FROM clean_daily_panel
+UNION ALL SELECT 'clean_tickers', CAST(COUNT(*) AS BIGINT) FROM clean_tickers
+UNION ALL SELECT 'daily_returns', CAST(COUNT(*) AS BIGINT) FROM daily_returns
+UNION ALL SELECT 'monthly_volatility', CAST(COUNT(*) AS BIGINT) FROM monthly_volatility
+UNION ALL SELECT 'monthly_bars', CAST(COUNT(*) AS BIGINT) FROM monthly_bars
+UNION ALL SELECT 'volatility_ranks', CAST(COUNT(*) AS BIGINT) FROM volatility_ranks
+UNION ALL SELECT 'stock_volatility_profile', CAST(COUNT(*) AS BIGINT) FROM stock_volatility_profile
+UNION ALL SELECT 'volatility_timeseries', CAST(COUNT(*) AS BIGINT) FROM volatility_timeseries
+UNION ALL SELECT 'monthly_base_metrics', CAST(COUNT(*) AS BIGINT) FROM monthly_base_metrics
+UNION ALL SELECT 'volume_spikes', CAST(COUNT(*) AS BIGINT) FROM volume_spikes
+UNION ALL SELECT 'forward_returns', CAST(COUNT(*) AS BIGINT) FROM forward_returns
+UNION ALL SELECT 'volume_price_outcomes', CAST(COUNT(*) AS BIGINT) FROM volume_price_outcomes
+UNION ALL SELECT 'monthly_returns', CAST(COUNT(*) AS BIGINT) FROM monthly_returns
+UNION ALL SELECT 'seasonal_patterns', CAST(COUNT(*) AS BIGINT) FROM seasonal_patterns
+UNION ALL SELECT 'january_effect', CAST(COUNT(*) AS BIGINT) FROM january_effect
+UNION ALL SELECT 'sector_seasonality', CAST(COUNT(*) AS BIGINT) FROM sector_seasonality
