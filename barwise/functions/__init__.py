@@ -9,6 +9,8 @@ from barwise.functions.columns import (
     relative_change,
     round_half_away,
     safe_div,
+    utc_date,
+    utc_midnight,
 )
 from barwise.functions.keys import NULL_KEY_TEXT, pattern_key, surrogate_key
 
@@ -24,4 +26,6 @@ __all__ = [
     "round_half_away",
     "safe_div",
     "surrogate_key",
+    "utc_date",
+    "utc_midnight",
 ]

@@ -72,3 +72,20 @@ def bar_preference_key(prefix: str = "", leading: Sequence[Column] = (), trailin
         # The flag decides NULL against non-NULL before the value is compared.
         fields += [c.isNotNull().alias(f"n{i}"), c.alias(f"v{i}")]
     return F.struct(*fields)
+
+
+SECONDS_PER_DAY = 86_400
+
+
+def utc_date(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_as_col(ts)) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_midnight(day) -> Column:
+    """The instant a UTC calendar day starts, as a TIMESTAMP literal.
+
+    Independent of the session time zone and constant-folded, so filters on
+    it reach the Parquet scan.
+    """
+    return F.lit(f"{day.isoformat()}T00:00:00+00:00").cast("timestamp")

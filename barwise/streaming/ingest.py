@@ -15,13 +15,12 @@ table partitioned by month, not in executor memory.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.functions import bar_preference_key
+from barwise.functions import bar_preference_key, utc_date
 from barwise.operators.history import clean_daily_panel
 from barwise.operators.monthly import monthly_bars
 from barwise.operators.snapshot import roll_snapshot_through
@@ -128,7 +127,7 @@ class HistoryIngest:
             winners = read_stored(spark, self.state_path, WINNER_SCHEMA).where(F.col(PARTITION).isin(months))
             as_history = winners.select(
                 "ticker", "date", "open", "close", "volume", "high", "low",
-                F.lit(1).cast("bigint").alias("rn"), F.to_date("fetched_at").alias("upload_d"),
+                F.lit(1).cast("bigint").alias("rn"), utc_date("fetched_at").alias("upload_d"),
             )
             stored = read_stored(spark, self.history_path, self.history_schema).where(F.col(PARTITION).isin(months))
             kept = stored.select(*HISTORY_COLUMNS).join(as_history.select("ticker", "date"), ["ticker", "date"], "left_anti")
@@ -247,6 +246,3 @@ class SnapshotRoller:
         rolled = roll_snapshot_through(self.previous, winners, self.start, self.end)
         rolled.write.mode("overwrite").parquet(self.snapshot_path)
 
-
-def foreach_batch(handler: Callable[[DataFrame, int], None]):
-    return handler

@@ -40,3 +40,15 @@ def test_fetch_window_reaches_the_scan(spark, sf001):
     day = tb.responses.where((F.col("fetched_at") >= F.lit("2025-02-18").cast("timestamp")))
     plan = _plan(read_bars(day, tb.universe, "2025-02-18", "2025-02-19"))
     assert "PushedFilters: [IsNotNull(fetched_at), GreaterThanOrEqual(fetched_at" in plan
+
+
+def test_fetch_days_do_not_depend_on_the_session_time_zone(spark, sf001):
+    results = []
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(sorted(tuple(r) for r in checks.response_fetch_summary(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == results[1] == results[2]
