@@ -31,6 +31,7 @@ READS: dict[str, tuple[str, ...]] = {
     "forward_returns_calendar": ("volume_spikes", "monthly_base_metrics"),
     "volume_price_outcomes": ("forward_returns", "clean_tickers"),
     "volume_return_correlation": ("forward_returns",),
+    "volume_price_outcomes_calendar": ("forward_returns_calendar", "clean_tickers"),
     "monthly_returns": ("clean_daily_panel",),
     "seasonal_patterns": ("monthly_returns", "clean_tickers"),
     "january_effect": ("seasonal_patterns",),
