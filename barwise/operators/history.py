@@ -112,6 +112,24 @@ def audit_duplicates(history: DataFrame) -> DataFrame:
     ).withColumn("passed", F.col("rows_rn_over_1") == 0)
 
 
+def audit_batch(batch: DataFrame) -> DataFrame:
+    """`audit_duplicates` of a batch as tagging would number it, without numbering it.
+
+    Inside one batch every copy after a key's first gets rn > 1, so those rows
+    are the batch's surplus copies; per-key counts (a partial aggregate) give
+    every figure, and a hot key costs no more than a cold one.
+    """
+    per_key = batch.groupBy("ticker", "date").agg(F.count("*").alias("copies"))
+    keyed = F.col("ticker").isNotNull()
+    out = per_key.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("rows_rn_over_1"),
+        F.count_if(keyed & (F.col("copies") > 1)).alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(keyed, F.col("copies") - 1)), F.lit(0)).cast("bigint").alias("surplus_rows"),
+    )
+    return out.withColumn("passed", F.col("rows_rn_over_1") == 0)
+
+
 def log_audit(audit: DataFrame) -> dict:
     """Log the one-row audit; a failed audit is reported, never raised."""
     row = audit.first()

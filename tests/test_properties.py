@@ -74,3 +74,15 @@ def test_audit_counts_match_brute_force(spark, data):
     assert row.repeated_keys == sum(1 for n in copies.values() if n > 1)
     assert row.surplus_rows == len(keyed) - len(copies)
     assert row.passed == (row.rows_rn_over_1 == 0)
+
+
+@given(rows)
+def test_batch_audit_equals_audit_of_tagged_batch(spark, data):
+    from barwise.operators.history import audit_batch, tag_duplicates
+
+    batch = spark.createDataFrame(data, HISTORY_SCHEMA).where("ticker IS NOT NULL").select(
+        "ticker", "date", "open", "close", "volume", "high", "low"
+    )
+    direct = tuple(audit_batch(batch).first())
+    tagged = tuple(audit_duplicates(tag_duplicates(batch, dt.date(2024, 3, 1))).first())
+    assert direct == tagged
