@@ -15,7 +15,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwise.operators import monthly as mo
 from barwise.operators import seasonality as se

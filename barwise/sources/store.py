@@ -78,6 +78,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty Parquet table at `path` unless one exists."""
+    if not path_exists(spark, path):
+        write_table(spark.createDataFrame([], schema), path, partition_by)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored Parquet table with a fixed schema (partition columns included)."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)

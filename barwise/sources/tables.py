@@ -33,6 +33,10 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+# Stored history carries its calendar month ('YYYY-MM') as the partition column.
+HISTORY_PARTITION = "month"
+STORED_HISTORY_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField(HISTORY_PARTITION, T.StringType())])
+
 BAR_COLUMNS = ["ticker", "date", "open", "close", "volume", "high", "low"]
 
 SNAPSHOT_ELEMENT = T.StructType(

@@ -25,8 +25,8 @@ from barwise.operators.history import clean_daily_panel
 from barwise.operators.monthly import monthly_bars
 from barwise.operators.snapshot import roll_snapshot_through
 from barwise.sources.responses import flatten_bar_responses, response_rejects
-from barwise.sources.store import month_partition, read_stored, replace_partitions
-from barwise.sources.tables import HISTORY_COLUMNS, RESPONSE_SCHEMA
+from barwise.sources.store import ensure_table, month_partition, read_stored, replace_partitions
+from barwise.sources.tables import HISTORY_COLUMNS, RESPONSE_SCHEMA, STORED_HISTORY_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -88,12 +88,6 @@ def upsert_winners(spark: SparkSession, bars: DataFrame, state_path: str) -> lis
     return months
 
 
-def ensure_empty_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: tuple[str, ...]) -> None:
-    from barwise.plans.load import ensure_table
-
-    ensure_table(spark, path, schema, partition_by)
-
-
 class HistoryIngest:
     """foreachBatch handler that keeps stored history merged with streamed bars.
 
@@ -105,8 +99,6 @@ class HistoryIngest:
 
     def __init__(self, spark: SparkSession, universe: DataFrame, history_path: str, state_path: str,
                  rejects_path: str, monthly_path: str | None = None):
-        from barwise.plans.load import STORED_HISTORY_SCHEMA
-
         self.spark = spark
         self.universe = universe.select("ticker")
         self.history_path = history_path
@@ -114,7 +106,7 @@ class HistoryIngest:
         self.rejects_path = rejects_path
         self.monthly_path = monthly_path
         self.history_schema = STORED_HISTORY_SCHEMA
-        ensure_empty_table(spark, state_path, WINNER_SCHEMA, (PARTITION,))
+        ensure_table(spark, state_path, WINNER_SCHEMA, (PARTITION,))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -147,7 +139,7 @@ class HistoryIngest:
             .join(touched_pairs, ["ticker", PARTITION], "left_semi")
         )
         schema = T.StructType(fresh.schema.fields)
-        ensure_empty_table(spark, self.monthly_path, schema, (PARTITION,))
+        ensure_table(spark, self.monthly_path, schema, (PARTITION,))
         old = read_stored(spark, self.monthly_path, schema).where(F.col(PARTITION).isin(months))
         keep_old = old.join(touched_pairs, ["ticker", PARTITION], "left_anti")
         replace_partitions(spark, keep_old.unionByName(fresh), self.monthly_path, (PARTITION,))
@@ -234,7 +226,7 @@ class SnapshotRoller:
         self.snapshot_path = snapshot_path
         self.start = start
         self.end = end
-        ensure_empty_table(spark, state_path, WINNER_SCHEMA, (PARTITION,))
+        ensure_table(spark, state_path, WINNER_SCHEMA, (PARTITION,))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
