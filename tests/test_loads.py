@@ -187,3 +187,25 @@ def test_stream_equals_batch_across_batches_and_restart(spark, tmp_path):
     assert ("AAA", D(2025, 2, 18), 12.0, 12.0, 10.0, 12.0, 12.0, 1, D(2025, 2, 19)) in got
     assert ("BBB", D(2025, 1, 10), 6.0, 6.0, 60.0, 6.0, 6.0, 1, D(2025, 2, 18)) in got
     assert len(got) == 2
+
+
+def test_append_then_purge_keeps_reloaded_keys_twice(spark, history_table):
+    from barwise.operators.history import tag_duplicates
+
+    batch = spark.createDataFrame(
+        [("AAA", D(2025, 2, 17), 9.5, 9.5, 10.0, 9.5, 9.5), ("AAA", D(2025, 2, 17), 9.5, 9.5, 5.0, 9.5, 9.5)],
+        "ticker string, date date, open double, close double, volume double, high double, low double",
+    )
+    ld.append_history(spark, tag_duplicates(batch, D(2025, 2, 20)), history_table)
+    ld.purge_history(spark, history_table)
+    out = ld.read_history(spark, history_table).where((F.col("ticker") == "AAA") & (F.col("date") == D(2025, 2, 17)))
+    assert sorted(r.rn for r in out.collect()) == [1, 1]
+
+
+def test_empty_batch_writes_no_staging(spark):
+    empty = spark.createDataFrame([], "ticker string, date date, open double, close double, volume double, high double, low double")
+    path = fresh_dir(spark, "test-stage")
+    assert ld.stage_bars(spark, empty, path) is None
+    from barwise.sources.store import path_exists
+
+    assert not path_exists(spark, path)
