@@ -92,3 +92,35 @@ def exact_percentiles(
     return per_q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("q") == i, F.col("value"))).alias(name) for i, name in enumerate(names)]
     )
+
+
+EXACT_UP_TO = 10_000
+
+
+def with_group_size(df: DataFrame, keys: Sequence[str], value: str, name: str = "_group_n") -> DataFrame:
+    """Add the count of non-NULL `value` in each group of `keys` (NULL keys form groups)."""
+    sizes = df.groupBy(*keys).agg(F.count(value).alias(name))
+    return _join_null_safe(df, sizes, list(keys))
+
+
+def small_exact_or_sketch(value: str, probabilities: Sequence[float], size: str = "_group_n",
+                          exact_up_to: int = EXACT_UP_TO, accuracy: int = 10_000) -> tuple[F.Column, F.Column]:
+    """Aggregate columns for percentiles that are exact in small groups.
+
+    Groups with at most `exact_up_to` values use Spark's exact, interpolated
+    `percentile` (memory bounded by that size); larger groups use the
+    mergeable sketch, whose rank error 1/accuracy is far below what large
+    groups need.  Combine the two results with `coalesce_quantiles`.
+    """
+    small = F.when(F.col(size) <= exact_up_to, F.col(value))
+    large = F.when(F.col(size) > exact_up_to, F.col(value))
+    return (
+        F.percentile(small, list(probabilities)).alias("_q_exact"),
+        F.percentile_approx(large, list(probabilities), accuracy).alias("_q_sketch"),
+    )
+
+
+def coalesce_quantiles(agg: DataFrame, count: int, out: str = "q") -> DataFrame:
+    """One array column `out` from the exact and sketch results of `small_exact_or_sketch`."""
+    q = F.array(*[F.coalesce(F.col("_q_exact")[i], F.col("_q_sketch")[i]) for i in range(count)])
+    return agg.withColumn(out, q).drop("_q_exact", "_q_sketch")

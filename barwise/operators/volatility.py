@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barwise.functions import band, flag, relative_change, safe_div, surrogate_key
+from barwise.operators.quantiles import coalesce_quantiles, small_exact_or_sketch, with_group_size
 
 TRADING_DAYS_PER_YEAR = 252
 HIGH_PERCENTILE = 0.9
@@ -283,15 +284,17 @@ def top_volatile_per_month(ranks: DataFrame, dim: DataFrame, k: int = 10) -> Dat
 
 
 def approx_daily_return_quantiles(returns: DataFrame, dim: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 5th, 50th and 95th percentiles of daily returns per sector and month.
+    """5th, 50th and 95th percentiles of daily returns per sector and month.
 
-    Uses Spark's mergeable quantile sketch, so a large group never has to sit
-    in one task; the rank error is at most 1/accuracy.
+    Large groups use Spark's mergeable quantile sketch, so they never sit in
+    one task (rank error at most 1/accuracy); groups small enough for a
+    sketch to miss by a whole value get the exact interpolated percentile.
+    Tickers without a sector form one group.
     """
-    q = F.percentile_approx("daily_return", [0.05, 0.5, 0.95], accuracy)
-    return (
-        _with_dimension(returns, dim, ["sector"])
-        .groupBy("sector", "month_date")
-        .agg(F.count("*").alias("n_returns"), q.alias("q"))
-        .select("sector", "month_date", "n_returns", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))
+    keys = ["sector", "month_date"]
+    sized = with_group_size(_with_dimension(returns, dim, ["sector"]), keys, "daily_return")
+    exact_part, sketch_part = small_exact_or_sketch("daily_return", (0.05, 0.5, 0.95), accuracy=accuracy)
+    agg = sized.groupBy(*keys).agg(F.count("*").alias("n_returns"), exact_part, sketch_part)
+    return coalesce_quantiles(agg, 3).select(
+        *keys, "n_returns", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barwise.functions import band, flag, pattern_key, safe_div
-from barwise.operators.quantiles import exact_percentiles
+from barwise.operators.quantiles import coalesce_quantiles, exact_percentiles, small_exact_or_sketch, with_group_size
 from barwise.sources.store import fresh_dir
 
 # Spike label by the ratio of volume to its trailing mean, tried from the top.
@@ -186,13 +186,17 @@ def volume_price_outcomes(forward: DataFrame, dim: DataFrame) -> DataFrame:
 def approx_volume_price_outcomes(forward: DataFrame, dim: DataFrame, accuracy: int = 10_000, rsd: float = 0.01) -> DataFrame:
     """`volume_price_outcomes` with mergeable sketches for distinct tickers and percentiles.
 
-    Every aggregate is partial and mergeable, so a hot group is reduced in
-    many tasks before its final merge.
+    The aggregates are partial and mergeable, so a hot group is reduced in
+    many tasks before its final merge.  Percentiles are exact in groups of at
+    most `EXACT_UP_TO` values, where a sketch could miss the rank by more
+    than one value.
     """
-    groups = _outcome_groups(forward, dim)
-    q = F.percentile_approx("next_1m_return", list(PERCENTILES), accuracy)
-    agg = groups.groupBy(*OUTCOME_KEYS).agg(*_outcome_aggregates(F.approx_count_distinct("ticker", rsd), q))
-    return _outcome_select(agg)
+    groups = with_group_size(_outcome_groups(forward, dim), OUTCOME_KEYS, "next_1m_return")
+    exact_part, sketch_part = small_exact_or_sketch("next_1m_return", PERCENTILES, accuracy=accuracy)
+    agg = groups.groupBy(*OUTCOME_KEYS).agg(
+        *_outcome_aggregates(F.approx_count_distinct("ticker", rsd), None), exact_part, sketch_part
+    )
+    return _outcome_select(coalesce_quantiles(agg, len(PERCENTILES)))
 
 
 def volume_return_correlation(forward: DataFrame) -> DataFrame:

@@ -34,3 +34,22 @@ def test_matches_builtin_percentile_with_a_hot_group(spark):
     for key, row in w.items():
         for n in NAMES:
             assert abs(g[key][n] - row[n]) < 1e-9, (key, n, g[key][n], row[n])
+
+
+def test_small_groups_exact_large_groups_within_rank_tolerance(spark):
+    from barwise.operators.quantiles import coalesce_quantiles, small_exact_or_sketch, with_group_size
+
+    rng = random.Random(5)
+    big = [("big", rng.random()) for _ in range(12_000)]
+    small = [("small", float(x)) for x in (1.0, 2.0, 4.0)]
+    df = spark.createDataFrame(big + small + [(None, 3.0), (None, 5.0)], "g string, v double")
+    probs = (0.05, 0.5, 0.95)
+    exact_part, sketch_part = small_exact_or_sketch("v", probs)
+    agg = with_group_size(df, ["g"], "v").groupBy("g").agg(exact_part, sketch_part)
+    out = {r.g: r.q for r in coalesce_quantiles(agg, len(probs)).collect()}
+    assert out["small"] == [1.1, 2.0, 3.8]
+    assert out[None] == [3.1, 4.0, 4.9]
+    values = sorted(v for _, v in big)
+    for p, v in zip(probs, out["big"]):
+        below = sum(1 for x in values if x <= v) / len(values)
+        assert v in values and abs(below - p) <= 0.01
