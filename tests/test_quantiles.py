@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from barwise.operators.quantiles import exact_percentiles
@@ -47,8 +49,8 @@ def test_small_groups_exact_large_groups_within_rank_tolerance(spark):
     exact_part, sketch_part = small_exact_or_sketch("v", probs)
     agg = with_group_size(df, ["g"], "v").groupBy("g").agg(exact_part, sketch_part)
     out = {r.g: r.q for r in coalesce_quantiles(agg, len(probs)).collect()}
-    assert out["small"] == [1.1, 2.0, 3.8]
-    assert out[None] == [3.1, 4.0, 4.9]
+    assert out["small"] == pytest.approx([1.1, 2.0, 3.8])
+    assert out[None] == pytest.approx([3.1, 4.0, 4.9])
     values = sorted(v for _, v in big)
     for p, v in zip(probs, out["big"]):
         below = sum(1 for x in values if x <= v) / len(values)
