@@ -2,7 +2,7 @@
 
 Each ``<model>.sql`` file is one SELECT written directly from the model's
 definition in the DuckDB dialect.  It reads the raw tables (as views named
-after them) or other models by name; `reference_query` chains a model with
+after them) or other models by name; `checking_query` chains a model with
 the models it reads as common table expressions.
 """
 
@@ -97,7 +97,7 @@ def _order(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
-def reference_query(name: str) -> str:
+def checking_query(name: str) -> str:
     """A self-contained query for `name`: its inputs as CTEs, then its SELECT."""
     chain = _order(name, [])
     ctes = ",\n".join(f"{dep} AS (\n{statement(dep)}\n)" for dep in chain[:-1])

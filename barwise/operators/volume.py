@@ -76,13 +76,13 @@ def _calendar_ahead(w: Window, months: int) -> Column:
     return F.coalesce(*options)
 
 
-def forward_returns(spikes: DataFrame, alignment: str = "reference") -> DataFrame:
+def forward_returns(spikes: DataFrame, alignment: str = "shifted") -> DataFrame:
     """Attach later monthly returns to each labelled month and compound them.
 
     `spikes` holds one row per monthly base row (as `volume_spikes` gives),
     so later months are read from the same ticker's rows.
 
-    alignment="reference": next_k is the return of the calendar month after
+    alignment="shifted": next_k is the return of the calendar month after
     the row k positions later (months t+2 to t+4 on gap-free data), the
     established definition of this mart.  alignment="calendar": next_k is
     the return of calendar month t+k, NULL where that month is absent.
@@ -91,14 +91,14 @@ def forward_returns(spikes: DataFrame, alignment: str = "reference") -> DataFram
     a missing later return compounds as 0.
     """
     w = Window.partitionBy("ticker").orderBy("month_date")
-    if alignment == "reference":
+    if alignment == "shifted":
         after = spikes.withColumn("after_return", _calendar_ahead(w, 1))
         nexts = {f"next_{k}m_return": F.lead("after_return", k).over(w) for k in (1, 2, 3)}
         ahead = after.withColumns(nexts)
     elif alignment == "calendar":
         ahead = spikes.withColumns({f"next_{k}m_return": _calendar_ahead(w, k) for k in (1, 2, 3)})
     else:
-        raise ValueError(f"unknown alignment {alignment!r}; use 'reference' or 'calendar'")
+        raise ValueError(f"unknown alignment {alignment!r}; use 'shifted' or 'calendar'")
     n1, n2, n3 = (F.coalesce(F.col(f"next_{k}m_return"), F.lit(0.0)) for k in (1, 2, 3))
     out = (
         ahead.where(F.col("volume_spike_category") != INSUFFICIENT_HISTORY)

@@ -105,7 +105,7 @@ def _forward(tb: Tables, alignment: str) -> DataFrame:
 
 
 def forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _forward(Tables(spark, tables_dir), "reference")
+    return _forward(Tables(spark, tables_dir), "shifted")
 
 
 def forward_returns_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,16 +116,16 @@ def volume_price_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Mart: later-return distribution per spike category, pattern, sector, industry; written."""
     tb = Tables(spark, tables_dir)
     path = output_dir(spark, out_dir, "marts") + "/volume_price_outcomes"
-    return publish_table(vl.volume_price_outcomes(_forward(tb, "reference"), tb.dimension()), path)
+    return publish_table(vl.volume_price_outcomes(_forward(tb, "shifted"), tb.dimension()), path)
 
 
 def approx_volume_price_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     tb = Tables(spark, tables_dir)
-    return vl.approx_volume_price_outcomes(_forward(tb, "reference"), tb.dimension())
+    return vl.approx_volume_price_outcomes(_forward(tb, "shifted"), tb.dimension())
 
 
 def volume_return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vl.volume_return_correlation(_forward(Tables(spark, tables_dir), "reference"))
+    return vl.volume_return_correlation(_forward(Tables(spark, tables_dir), "shifted"))
 
 
 # Seasonality ---------------------------------------------------------------
@@ -143,7 +143,7 @@ def seasonal_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def january_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return se.january_effect(_patterns(Tables(spark, tables_dir)), "reference")
+    return se.january_effect(_patterns(Tables(spark, tables_dir)), "januaries")
 
 
 def january_effect_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def january_effect_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_sector_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     patterns = _patterns(Tables(spark, tables_dir))
-    return se.sector_seasonality(patterns, se.january_effect(patterns, "reference"))
+    return se.sector_seasonality(patterns, se.january_effect(patterns, "januaries"))
 
 
 def sector_seasonality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -196,7 +196,7 @@ def test_volume_spike_ratios(spark):
 
 @pytest.mark.parametrize(
     "alignment,expected,cumulative",
-    [("reference", (0.04, 0.05, 0.06), 0.15752), ("calendar", (0.03, 0.04, 0.05), 0.12476)],
+    [("shifted", (0.04, 0.05, 0.06), 0.15752), ("calendar", (0.03, 0.04, 0.05), 0.12476)],
 )
 def test_forward_return_alignments(spark, alignment, expected, cumulative):
     spikes = vl.volume_spikes(_base(spark, [(100, 0.01 * m) for m in range(1, 7)]))
@@ -259,7 +259,7 @@ def test_january_neighbours(spark):
     rows = [("AAA", 2020 + i, 1, r) for i, r in enumerate([0.1, 0.2, 0.3])]
     rows += [("AAA", 2020, 12, -0.7), ("AAA", 2021, 2, 0.9)]
     pats = _patterns(spark, rows)
-    ref = {r.year: r for r in se.january_effect(pats, "reference").collect()}[2021]
+    ref = {r.year: r for r in se.january_effect(pats, "januaries").collect()}[2021]
     assert (ref.prev_december_return, ref.next_february_return) == (0.1, 0.3)
     cal = {r.year: r for r in se.january_effect(pats, "calendar").collect()}[2021]
     assert (cal.prev_december_return, cal.next_february_return) == (-0.7, 0.9)
