@@ -1,0 +1 @@
+SELECT * FROM model_build
