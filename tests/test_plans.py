@@ -52,3 +52,19 @@ def test_fetch_days_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert results[0] == results[1] == results[2]
+
+
+def test_compaction_collapses_copies_before_the_shuffle(spark, sf001):
+    from barwise.operators.history import compact_history
+
+    plan = _plan(compact_history(Tables(spark, sf001).history))
+    shuffle = plan.index("Exchange hashpartitioning")
+    assert "partial_max_by" in plan[shuffle:], "no map-side aggregate below the shuffle"
+
+
+def test_ranked_months_scan_history_once(spark, sf001):
+    df = analytics.volatility_ranks(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("Scan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") <= 3
