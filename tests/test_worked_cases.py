@@ -310,3 +310,30 @@ def test_run_bounds_accept_day_first_dates():
     from barwise.sources.responses import parse_day
 
     assert parse_day("18-02-2025") == D(2025, 2, 18) == parse_day("2025-02-18")
+
+
+def test_every_rule_kind_can_fail(spark):
+    from barwise.operators.quality import Rule, run_rules
+
+    # Deliberately broken rows, made up for the test.
+    df = spark.createDataFrame(
+        [("a", 1, 0.5, "x"), ("a", None, 1.5, "y"), ("b", 13, float("nan"), "Strong")],
+        "key string, month_number int, ratio double, label string",
+    )
+    rules = [
+        Rule("unique", "key"),
+        Rule("not_null", "month_number"),
+        Rule("accepted_values", "month_number", values=tuple(range(1, 13))),
+        Rule("between", "ratio", lo=0.0, hi=1.0),
+        Rule("accepted_values", "label", values=("Strong", "Moderate", "Weak")),
+        Rule("column_type", "month_number", type_="BIGINT"),
+    ]
+    out = {(r.rule, r.column_name): r.failures for r in run_rules(spark, "dirty", df, rules).collect()}
+    assert out == {
+        ("unique", "key"): 2,
+        ("not_null", "month_number"): 1,
+        ("accepted_values", "month_number"): 1,
+        ("between", "ratio"): 2,
+        ("accepted_values", "label"): 2,
+        ("column_type", "month_number"): 1,
+    }
