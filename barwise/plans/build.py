@@ -100,7 +100,10 @@ def quality_report(spark: SparkSession, history: DataFrame, details: DataFrame)
     tables: Inputs = {"history": history, "details": details}
     ok = {"history": True, "details": True}
     report: list[tuple] = []
+    read_by_others = {r for _, reads, _ in MODELS for r in reads}
     for name, reads, compute in MODELS:
+        if not MODEL_RULES.get(name) and name not in read_by_others:
+            continue  # no rules and no readers: nothing to test or hold back
         path = f"{build_dir}/{name}"
         df = compute(tables)
         df.write.mode("overwrite").parquet(path)
