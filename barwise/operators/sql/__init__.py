@@ -81,6 +81,7 @@ READS: dict[str, tuple[str, ...]] = {
 }
 
 READS["daily_run"] = ("model_build",)
+READS["snapshot_violations"] = ()
 
 # Statements that run over another statement's output in place of a raw table:
 # the daily run builds the models over the history its load produced.

@@ -337,3 +337,17 @@ def test_every_rule_kind_can_fail(spark):
         ("accepted_values", "label"): 2,
         ("column_type", "month_number"): 1,
     }
+
+
+def test_snapshot_violations_on_a_broken_row(spark):
+    from barwise.operators.snapshot import snapshot_violations
+    from barwise.sources.tables import SNAPSHOT_SCHEMA
+
+    # A made-up broken snapshot row: out of order, after c_date, before start, bad open, NULL volume.
+    price = [(D(2025, 1, 31), 0.0, 1.0, None), (D(2025, 2, 1), 1.0, 1.0, 3), (D(2025, 1, 10), 1.0, 1.0, 3)]
+    snap = spark.createDataFrame([("X", D(2025, 1, 30), D(2025, 1, 20), price)], SNAPSHOT_SCHEMA)
+    got = sorted(tuple(r) for r in snapshot_violations(snap).collect())
+    assert got == [("X", "after_c_date", 2), ("X", "bad_open", 1), ("X", "before_start", 1),
+                   ("X", "not_newest_first", 1), ("X", "null_volume", 1)]
+    empty = spark.createDataFrame([("Y", D(2025, 1, 30), D(2025, 1, 20), [])], SNAPSHOT_SCHEMA)
+    assert [tuple(r) for r in snapshot_violations(empty).collect()] == [("Y", "empty", 1)]
