@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import language
+from barwise.llm import host_rules, language, mixing, url_filter
+from barwise.llm.blocks import stored
+
+
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +31,27 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     model = language.fit_language_model(docs.filter(~F.col("held_out")))
     return language.identify_languages(docs, model, keep=["doc_id", "held_out"])
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may be used, judged by their URL alone."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
+    return url_filter.filter_urls(pages, URL_RULES).drop("url")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measurements of every document and whether it and its host pass the rules."""
+    measured = host_rules.measure_documents(documents(spark, tables_dir)).select("doc_id", "source", *host_rules.MEASURES)
+    return host_rules.judge_documents(stored(measured, "measured")).drop("source")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into the training mix.
+
+    The mix holds one and a half times all words.  Sources weigh 5, 2 and 1 in
+    turn, and none is used more than twice.
+    """
+    docs = documents(spark, tables_dir)
+    rows = stored(docs.select("doc_id", "source", mixing.word_count().alias("size"), mixing.position("doc_id", "text").alias("position")), "mix-rows")
+    chosen = mixing.choose(rows, mixing.plan_mix(rows))
+    return chosen.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
