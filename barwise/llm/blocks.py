@@ -111,7 +111,11 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     if not _powers or len(_powers[0]) < size:
         inverse = pow(MULTIPLIER, -1, 1 << 64)
         size = max(size, 2 * BLOCK_BYTES)
-        _powers[:] = [np.cumprod(np.concatenate(([1], np.full(size - 1, x, np.uint64))).astype(np.uint64)) for x in (MULTIPLIER, inverse)]
+        for x in (MULTIPLIER, inverse):
+            factors = np.full(size, x, np.uint64)
+            factors[0] = 1
+            _powers.append(np.cumprod(factors, dtype=np.uint64))
+        del _powers[:-2]
     return _powers[0], _powers[1]
 
 

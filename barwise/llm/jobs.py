@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import host_rules, language, mixing, url_filter
+from barwise.llm import host_rules, language, licenses, mixing, secrets, url_filter
+from barwise.llm import personal_data as pii
 from barwise.llm.blocks import stored
 
 
@@ -17,6 +18,9 @@ URL_RULES = (
     ("block", "net/fr/"),
 )
 
+#: The first templates are license names that are counted word for word.
+LICENSE_NAMES = 3
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -55,3 +59,49 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = stored(docs.select("doc_id", "source", mixing.word_count().alias("size"), mixing.position("doc_id", "text").alias("position")), "mix-rows")
     chosen = mixing.choose(rows, mixing.plan_mix(rows))
     return chosen.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def span_digest(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def span_columns(kinds: tuple[str, ...]) -> list[Column]:
+    """Counts by kind, the SHA-256 of the pattern matches, and all spans as text."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in kinds]
+    exact = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return [*counts, F.sha2(span_digest(exact).cast("binary"), 256).alias("base_sha256"), span_digest(F.col("spans")).alias("spans")]
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers, and other personal numbers."""
+    found = pii.find_personal_data(documents(spark, tables_dir), keep=["doc_id"])
+    return found.select("doc_id", *span_columns(pii.KINDS))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secret tokens."""
+    found = secrets.find_secrets(documents(spark, tables_dir), keep=["doc_id"])
+    return found.select("doc_id", *span_columns(secrets.KINDS))
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licenses every document names or quotes, and where the short license names stand."""
+    found = licenses.find_licenses(documents(spark, tables_dir), keep=["doc_id"])
+    label = F.array(*[F.lit(name) for name, _ in licenses.TEMPLATES])
+    named = F.filter("matches", lambda m: m["exact"] & (m["template"] < LICENSE_NAMES))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: F.get(label, m["template"])))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda m: m["start"])).alias("first_word"),
+        F.array_max(F.transform(named, lambda m: m["start"])).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0)).alias("score"),
+    )
