@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import host_rules, language, licenses, mixing, secrets, url_filter
+from barwise.llm import host_rules, language, licenses, mixing, secrets, url_filter, warc
 from barwise.llm import personal_data as pii
 from barwise.llm.blocks import stored
+from barwise.sources.store import fresh_dir
 
 
 URL_RULES = (
@@ -105,3 +106,14 @@ def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0)).alias("score"),
     )
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files and list the records read back from them."""
+    warc.register(spark)
+    path = fresh_dir(spark, "warc")
+    warc.page_records(spark.read.parquet(f"{tables_dir}/pages.parquet")).write.format("warc").mode("append").save(path)
+    page = lambda c: F.try_element_at(F.split(c, ":"), F.lit(3)).try_cast("long")
+    return spark.read.format("warc").load(path).select(
+        page(F.col("record_id")).alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type", page(F.col("refers_to")).alias("refers_to")
+    )
