@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import host_rules, language, licenses, mixing, secrets, url_filter, warc
+from barwise.llm import decontamination, host_rules, language, licenses, mixing, secrets, url_filter, warc
 from barwise.llm import personal_data as pii
 from barwise.llm.blocks import stored
 from barwise.sources.store import fresh_dir
@@ -117,3 +117,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.format("warc").load(path).select(
         page(F.col("record_id")).alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type", page(F.col("refers_to")).alias("refers_to")
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or edited, with the item and how much of it aligns."""
+    return decontamination.find_leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
