@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import decontamination, host_rules, language, licenses, mixing, secrets, url_filter, warc
+from barwise.llm import decontamination, host_rules, language, licenses, mixing, near_duplicates, secrets, url_filter, warc
 from barwise.llm import personal_data as pii
 from barwise.llm.blocks import stored
 from barwise.sources.store import fresh_dir
@@ -122,3 +122,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, copied or edited, with the item and how much of it aligns."""
     return decontamination.find_leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return near_duplicates.group_near_duplicates(documents(spark, tables_dir), size=3, percent=85)
