@@ -6,7 +6,7 @@ number of leading zeros and ten more bits.  Then:
 
 1. Equal sets become one node, so exact copies cost nothing further.
 2. Nodes that share a band of registers are candidates.  Each is compared with
-   one node of its band only, never with all of them: first by the similarity
+   the band's most central node only, never with all: first by the similarity
    that the registers estimate, corrected for chance collisions, then by the
    full sets.  Confirmed links form components.
 3. Candidates that are still in different components are searched exactly: two
@@ -107,14 +107,26 @@ def sketch_documents(docs: DataFrame, key: str, text: str, size: int) -> DataFra
 
 
 def band_rows(nodes: DataFrame) -> DataFrame:
-    """(band, node): one row per node and band of registers that isn't empty; bands of a single node are left out."""
+    """(band, node): one row per node and band of registers that isn't empty."""
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
         lambda i: F.struct(F.substring("registers", i * (2 * BAND) + 1, F.lit(2 * BAND)).alias("part"), i.alias("i")),
     )
     rows = nodes.select("node", F.explode(bands).alias("b")).filter(F.col("b.part") != F.lit(bytes(2 * BAND)))
-    rows = rows.select(F.xxhash64("b.i", "b.part").alias("band"), "node")
-    return rows
+    return rows.select(F.xxhash64("b.i", "b.part").alias("band"), "node")
+
+
+def central_pairs(bands: DataFrame) -> DataFrame:
+    """(a, b): every node that shares a band, with the most central node of each of its bands.
+
+    A node is central if its bands are shared by many: in a group of edited
+    copies that is the original or the least edited copy, to which most others
+    are similar.  The central node is paired with itself.
+    """
+    shared = stored(bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"), "shared-bands")
+    central = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    heads = shared.join(central, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("head"))
+    return shared.join(heads, "band").select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
 
 
 def compare_pairs(pairs: DataFrame, nodes: DataFrame, columns: list[str], test) -> DataFrame:
@@ -202,9 +214,7 @@ def similar_nodes(docs: DataFrame, sketches: DataFrame, key: str, text: str, siz
     """(node, component) of nodes that are linked with another one."""
     nodes = sketches.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct("key", "text_key")).alias("own"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles"))
     nodes = stored(nodes, "distinct-sets")
-    bands = band_rows(nodes)
-    heads = bands.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    met = stored(bands.join(heads, "band").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct(), "band-pairs")
+    met = stored(central_pairs(band_rows(nodes)), "band-pairs")
     active = met.select(F.col("a").alias("node")).distinct()
     wanted = nodes.join(active, "node").select("node", "n_shingles", "registers", "own.*")
 
@@ -222,8 +232,10 @@ def similar_nodes(docs: DataFrame, sketches: DataFrame, key: str, text: str, siz
     links = stored(compare_pairs(close, sets, ["shingles"], shared_at_least(percent)), "similar-pairs")
     components = stored(connected_components(links), "components")
     labelled = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = compare_pairs(prefix_pairs(labelled, percent), sets, ["shingles"], shared_at_least(percent))
-    return connected_components(stored(links.union(more), "similar-pairs"))
+    more = stored(compare_pairs(prefix_pairs(labelled, percent), sets, ["shingles"], shared_at_least(percent)), "similar-pairs")
+    if more.isEmpty():
+        return components
+    return connected_components(more.union(components.toDF("a", "b")))
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
