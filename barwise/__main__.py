@@ -38,6 +38,7 @@ def main() -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter, such as run_date=2025-02-18 or out_dir=PATH")
     args = parser.parse_args()
     registry = jobs()
     if args.list or not args.job:
@@ -46,7 +47,7 @@ def main() -> None:
     from pyspark.sql import SparkSession
 
     spark = configure(SparkSession.builder.appName(f"barwise-{args.job}").getOrCreate())
-    result = registry[args.job](spark, args.tables_dir)
+    result = registry[args.job](spark, args.tables_dir, **dict(x.split("=", 1) for x in args.set))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -63,22 +63,11 @@ def volatility_profile_clusters(profile: DataFrame, k: int = 4, seed: int = 7) -
     One row per profiled ticker with its cluster, the cluster's size and mean
     top-decile frequency, and the ticker's distance to its cluster centre.
     Clusters are numbered by mean top-decile frequency, highest first, so the
-    most persistently volatile group is cluster 0.
+    most persistently volatile group is cluster 0.  With fewer distinct profiles
+    than `k` there are fewer clusters.
     """
     cols = PROFILE_FEATURES
     data = profile.select("ticker", "sector", "industry", *[F.col(c).cast("double").alias(c) for c in cols])
-    # There cannot be more clusters than distinct profiles.
-    n = data.select(*cols).distinct().count()
-    if n < 2:
-        # Every ticker has the same profile: one cluster, at distance 0.
-        stats = data.agg(
-            F.count("*").alias("cluster_size"), F.avg("high_vol_frequency").alias("cluster_high_vol_frequency")
-        ).withColumn("cluster", F.lit(0))
-        return data.withColumn("cluster", F.lit(0)).join(stats, "cluster").select(
-            "ticker", "sector", "industry", "cluster", "cluster_size", "cluster_high_vol_frequency",
-            *cols, F.lit(0.0).alias("distance"),
-        )
-    k = min(k, n)
     imputed = [f"{c}_i" for c in cols]
     pipeline = Pipeline(
         stages=[

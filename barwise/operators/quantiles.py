@@ -19,11 +19,11 @@ from pyspark.sql.window import Window
 from barwise.sources.store import fresh_dir
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join on `on` where NULL keys match NULL keys; keeps the left key columns."""
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on `on` where NULL keys match NULL keys; keeps the left key columns."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
     cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]
-    return left.join(r, cond).drop(*[f"_r_{c}" for c in on])
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
 
 
 def exact_percentiles(
@@ -63,7 +63,7 @@ def exact_percentiles(
         F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"),
         F.sum("size").over(Window.partitionBy(*keys)).alias("n"),
     )
-    ranked = _join_null_safe(local, offsets, [*keys, "slice"]).select(*keys, "v", "n", (F.col("offset") + F.col("local_rank")).alias("rank"))
+    ranked = join_null_safe(local, offsets, [*keys, "slice"]).select(*keys, "v", "n", (F.col("offset") + F.col("local_rank")).alias("rank"))
     wanted = offsets.select(*keys, "n").distinct().select(
         *keys,
         F.explode(
@@ -83,7 +83,7 @@ def exact_percentiles(
     ends = wanted.select(*keys, "q", "frac", F.col("lo").alias("rank"), F.lit(True).alias("is_lo")).unionByName(
         wanted.select(*keys, "q", "frac", F.col("hi").alias("rank"), F.lit(False).alias("is_lo"))
     )
-    picked = _join_null_safe(ends, ranked.select(*keys, "rank", "v"), [*keys, "rank"])
+    picked = join_null_safe(ends, ranked.select(*keys, "rank", "v"), [*keys, "rank"])
     per_q = picked.groupBy(*keys, "q").agg(
         F.max(F.when(F.col("is_lo"), F.col("v"))).alias("v_lo"),
         F.max(F.when(~F.col("is_lo"), F.col("v"))).alias("v_hi"),
@@ -94,33 +94,29 @@ def exact_percentiles(
     )
 
 
-EXACT_UP_TO = 10_000
+def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per distinct `value` in each group of `keys`: rows `below` it, rows `equal` to it, and the group's `total`.
 
-
-def with_group_size(df: DataFrame, keys: Sequence[str], value: str, name: str = "_group_n") -> DataFrame:
-    """Add the count of non-NULL `value` in each group of `keys` (NULL keys form groups)."""
-    sizes = df.groupBy(*keys).agg(F.count(value).alias(name))
-    return _join_null_safe(df, sizes, list(keys))
-
-
-def small_exact_or_sketch(value: str, probabilities: Sequence[float], size: str = "_group_n",
-                          exact_up_to: int = EXACT_UP_TO, accuracy: int = 10_000) -> tuple[F.Column, F.Column]:
-    """Aggregate columns for percentiles that are exact in small groups.
-
-    Groups with at most `exact_up_to` values use Spark's exact, interpolated
-    `percentile` (memory bounded by that size); larger groups use the
-    mergeable sketch, whose rank error 1/accuracy is far below what large
-    groups need.  Combine the two results with `coalesce_quantiles`.
+    Equal values are counted first.  The counts are range-partitioned by
+    (group, value) and summed within each slice; the totals of earlier slices
+    complete them.  No task holds a whole group.  NULL is the smallest value.
+    Runs one Spark job eagerly, which writes the slices so that they are fixed.
     """
-    small = F.when(F.col(size) <= exact_up_to, F.col(value))
-    large = F.when(F.col(size) > exact_up_to, F.col(value))
-    return (
-        F.percentile(small, list(probabilities)).alias("_q_exact"),
-        F.percentile_approx(large, list(probabilities), accuracy).alias("_q_sketch"),
+    keys = list(keys)
+    spark = df.sparkSession
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias("equal"))
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = counts.repartitionByRange(n_parts, *keys, value).withColumn("slice", F.spark_partition_id())
+    before = Window.partitionBy("slice", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    slices = spread.withColumn("before", F.coalesce(F.sum("equal").over(before), F.lit(0)))
+    path = fresh_dir(spark, "rank-slices")
+    slices.write.parquet(path)
+    local = spark.read.schema(slices.schema).parquet(path)
+    sizes = local.groupBy(*keys, "slice").agg(F.sum("equal").alias("size"))
+    others = sizes.select(*keys, F.col("slice").alias("other"), F.col("size").alias("other_size"))
+    offsets = join_null_safe(sizes, others, keys).groupBy(*keys, "slice").agg(
+        F.sum(F.when(F.col("other") < F.col("slice"), F.col("other_size")).otherwise(0)).alias("offset"),
+        F.sum("other_size").alias("total"),
     )
-
-
-def coalesce_quantiles(agg: DataFrame, count: int, out: str = "q") -> DataFrame:
-    """One array column `out` from the exact and sketch results of `small_exact_or_sketch`."""
-    q = F.array(*[F.coalesce(F.col("_q_exact")[i], F.col("_q_sketch")[i]) for i in range(count)])
-    return agg.withColumn(out, q).drop("_q_exact", "_q_sketch")
+    placed = join_null_safe(local, offsets, [*keys, "slice"])
+    return placed.select(*keys, value, (F.col("offset") + F.col("before")).alias("below"), "equal", "total")

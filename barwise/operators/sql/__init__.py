@@ -36,8 +36,6 @@ READS: dict[str, tuple[str, ...]] = {
     "seasonal_patterns": ("monthly_returns", "clean_tickers"),
     "january_effect": ("seasonal_patterns",),
     "january_effect_calendar": ("seasonal_patterns",),
-    "sector_seasonality": ("seasonal_patterns", "january_effect"),
-    "january_effect_trend": ("sector_seasonality",),
     "usable_responses": (),
     "bar_elements": ("usable_responses",),
     "flatten_bar_responses": ("bar_elements",),
@@ -72,21 +70,10 @@ READS: dict[str, tuple[str, ...]] = {
     "streaming_latest_close": ("flatten_bar_responses",),
     "streaming_duplicate_audit": ("flatten_bar_responses",),
     "streaming_monthly_bars": ("streaming_bar_ingest",),
-    "model_build": (
-        "clean_daily_panel", "clean_tickers", "daily_returns", "monthly_volatility", "monthly_bars",
-        "volatility_ranks", "stock_volatility_profile", "volatility_timeseries", "monthly_base_metrics",
-        "volume_spikes", "forward_returns", "volume_price_outcomes", "monthly_returns", "seasonal_patterns",
-        "january_effect", "sector_seasonality",
-    ),
 }
 
-READS["daily_run"] = ("model_build",)
 READS["snapshot_violations"] = ()
 
-# Statements that run over another statement's output in place of a raw table:
-# the daily run builds the models over the history its load produced.
-REPLACES: dict[str, tuple[str, str]] = {"daily_run": ("price_history", "daily_incremental_load")}
-
 # Statements that are building blocks of others, not results of their own.
 BUILDING_BLOCKS = ("usable_responses", "bar_elements")
 
@@ -105,21 +92,8 @@ def _order(name: str, seen: list[str]) -> list[str]:
 
 
 def checking_query(name: str) -> str:
-    """A self-contained query for `name`: its inputs as CTEs, then its SELECT.
-
-    For a statement in REPLACES, the replaced raw table is first defined as a
-    CTE over the replacing statement, so every later step reads that output.
-    """
-    chain: list[str] = []
-    parts: list[str] = []
-    if name in REPLACES:
-        table, source = REPLACES[name]
-        chain = _order(source, [])
-        parts = [f"{dep} AS (\n{statement(dep)}\n)" for dep in chain]
-        parts.append(f"{table} AS (\nSELECT * FROM {source}\n)")
-    seen = set(chain)
-    rest = [dep for dep in _order(name, []) if dep not in seen]
-    parts += [f"{dep} AS (\n{statement(dep)}\n)" for dep in rest[:-1]]
+    """A self-contained query for `name`: its inputs as CTEs, then its SELECT."""
+    parts = [f"{dep} AS (\n{statement(dep)}\n)" for dep in _order(name, [])[:-1]]
     ctes = ",\n".join(parts)
     body = statement(name)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result" if ctes else body

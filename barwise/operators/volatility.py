@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barwise.functions import band, flag, relative_change, safe_div, surrogate_key
-from barwise.operators.quantiles import coalesce_quantiles, small_exact_or_sketch, with_group_size
+from barwise.operators.quantiles import exact_percentiles, join_null_safe, value_ranks
+from barwise.sources.store import fresh_dir
 
 TRADING_DAYS_PER_YEAR = 252
 HIGH_PERCENTILE = 0.9
@@ -89,8 +90,7 @@ def volatility_ranks(volatility: DataFrame, bars: DataFrame) -> DataFrame:
 
     Inner join of the volatility and bar months; rank by standard deviation
     descending (ties share a rank, gaps follow), percent rank ascending, and
-    a band by that percentile.  The window is partitioned by month, so work
-    spreads over months; each month holds one row per ticker.
+    a band by that percentile.  A month's ranks are counted over many tasks.
     """
     joined = volatility.select(*VOLATILITY_COLUMNS).join(
         bars.select("ticker", "month_date", *BAR_COLUMNS), ["ticker", "month_date"]
@@ -99,7 +99,12 @@ def volatility_ranks(volatility: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def ranks_from_panel(panel: DataFrame, min_days: int = 15, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
-    """`volatility_ranks` straight from the clean panel, in one monthly aggregate.
+    """`volatility_ranks` straight from the clean panel."""
+    return _rank_months(months_from_panel(panel, min_days, periods))
+
+
+def months_from_panel(panel: DataFrame, min_days: int = 15, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """The months to rank, with volatility and bars, in one monthly aggregate.
 
     A month is ranked when it has at least `min_days` returns (volatility)
     and `min_days` bars (monthly bars), which is exactly the inner join of
@@ -132,7 +137,7 @@ def ranks_from_panel(panel: DataFrame, min_days: int = 15, periods: int = TRADIN
     )
     sd = F.col("daily_return_stddev")
     opened = F.col("month_open")
-    months = m.select(
+    return m.select(
         surrogate_key("ticker", "month_date").alias("volatility_id"),
         "ticker", "month_date", "trading_days", "avg_daily_return", "daily_return_stddev",
         (sd * F.lit(math.sqrt(periods))).alias("annualized_volatility"),
@@ -143,16 +148,19 @@ def ranks_from_panel(panel: DataFrame, min_days: int = 15, periods: int = TRADIN
         safe_div(F.col("month_close") - opened, opened).alias("monthly_return"),
         safe_div(F.col("month_high") - F.col("month_low"), opened).alias("monthly_price_range"),
     )
-    return _rank_months(months)
 
 
 def _rank_months(joined: DataFrame) -> DataFrame:
-    by_month = Window.partitionBy("month_date")
-    sd = F.col("daily_return_stddev")
-    ranked = joined.select(
+    # The monthly rows are written once: the ranks are counted from them and joined back.
+    spark = joined.sparkSession
+    path = fresh_dir(spark, "volatility-months")
+    joined.select(*VOLATILITY_COLUMNS, *BAR_COLUMNS).write.parquet(path)
+    months = spark.read.schema(joined.select(*VOLATILITY_COLUMNS, *BAR_COLUMNS).schema).parquet(path)
+    ranks = value_ranks(months, ["month_date"], "daily_return_stddev")
+    ranked = join_null_safe(months, ranks, ["month_date", "daily_return_stddev"]).select(
         *VOLATILITY_COLUMNS, *BAR_COLUMNS,
-        F.rank().over(by_month.orderBy(sd.desc())).alias("volatility_rank"),
-        F.percent_rank().over(by_month.orderBy(sd.asc())).alias("volatility_percentile"),
+        (F.col("total") - F.col("below") - F.col("equal") + 1).cast("int").alias("volatility_rank"),
+        F.coalesce(F.try_divide("below", F.col("total") - 1), F.lit(0.0)).alias("volatility_percentile"),
     )
     return ranked.withColumn(
         "volatility_category", band("volatility_percentile", VOLATILITY_BANDS, "Very Low")
@@ -209,7 +217,8 @@ def volatility_timeseries(ranks: DataFrame, dim: DataFrame, high: float = HIGH_P
             "is_high_volatility_month": flag(F.col("volatility_percentile") >= high),
         }
     )
-    out = base.select(
+    peers = base.groupBy("sector", "month_date").agg(F.avg(v).alias("sector_volatility"))
+    out = join_null_safe(base, peers, ["sector", "month_date"]).select(
         surrogate_key("ticker", "month_date").alias("volatility_timeseries_id"),
         "ticker", "company_name", "sector", "industry", "month_date",
         F.year("month_date").alias("year"),
@@ -219,7 +228,7 @@ def volatility_timeseries(ranks: DataFrame, dim: DataFrame, high: float = HIGH_P
         relative_change(v, F.lag(v, 1).over(w)).alias("volatility_mom_change"),
         relative_change(v, F.lag(v, 3).over(w)).alias("volatility_3m_change"),
         relative_change(v, F.lag(v, 12).over(w)).alias("volatility_yoy_change"),
-        safe_div(v, F.avg(v).over(Window.partitionBy("sector", "month_date"))).alias("relative_sector_volatility"),
+        safe_div(v, F.col("sector_volatility")).alias("relative_sector_volatility"),
         "is_high_volatility_month",
         flag((F.col("is_high_volatility_month") == 1) & (F.lag("is_high_volatility_month").over(w) == 1)).alias(
             "is_consecutive_high_volatility"
@@ -283,18 +292,15 @@ def top_volatile_per_month(ranks: DataFrame, dim: DataFrame, k: int = 10) -> Dat
     )
 
 
-def approx_daily_return_quantiles(returns: DataFrame, dim: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_daily_return_quantiles(returns: DataFrame, dim: DataFrame) -> DataFrame:
     """5th, 50th and 95th percentiles of daily returns per sector and month.
 
-    Large groups use Spark's mergeable quantile sketch, so they never sit in
-    one task (rank error at most 1/accuracy); groups small enough for a
-    sketch to miss by a whole value get the exact interpolated percentile.
-    Tickers without a sector form one group.
+    The percentiles are exact for every group, whatever its size, and no group
+    is gathered in one task.  Tickers without a sector form one group.
     """
     keys = ["sector", "month_date"]
-    sized = with_group_size(_with_dimension(returns, dim, ["sector"]), keys, "daily_return")
-    exact_part, sketch_part = small_exact_or_sketch("daily_return", (0.05, 0.5, 0.95), accuracy=accuracy)
-    agg = sized.groupBy(*keys).agg(F.count("*").alias("n_returns"), exact_part, sketch_part)
-    return coalesce_quantiles(agg, 3).select(
-        *keys, "n_returns", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")
-    )
+    grouped = _with_dimension(returns, dim, ["sector"]).select(*keys, "daily_return")
+    counts = grouped.groupBy(*keys).agg(F.count("*").alias("n_returns"))
+    names = ["p05", "p50", "p95"]
+    tails = exact_percentiles(grouped, keys, "daily_return", (0.05, 0.5, 0.95), names)
+    return join_null_safe(counts, tails, keys, "left").select(*keys, "n_returns", *names)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barwise.functions import band, flag, pattern_key, safe_div
-from barwise.operators.quantiles import coalesce_quantiles, exact_percentiles, small_exact_or_sketch, with_group_size
+from barwise.operators.quantiles import exact_percentiles
 from barwise.sources.store import fresh_dir
 
 # Spike label by the ratio of volume to its trailing mean, tried from the top.
@@ -129,7 +129,7 @@ def _outcome_groups(forward: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def _outcome_aggregates(distinct_tickers: Column, quantiles: Column | None) -> list[Column]:
+def _outcome_aggregates(distinct_tickers: Column) -> list[Column]:
     n = F.count("*")
     return [
         n.alias("pattern_occurrences"),
@@ -140,7 +140,6 @@ def _outcome_aggregates(distinct_tickers: Column, quantiles: Column | None) -> l
         F.stddev_samp("next_3m_cumulative_return").alias("std_next_3m_return"),
         F.least(F.count_if(F.col("next_1m_positive") == 1) / n, F.lit(1.0)).alias("next_1m_success_rate"),
         F.least(F.count_if(F.col("next_3m_positive") == 1) / n, F.lit(1.0)).alias("next_3m_success_rate"),
-        *([quantiles.alias("q")] if quantiles is not None else []),
         F.avg("volume_ratio_to_6m_avg").alias("avg_volume_ratio"),
         F.max("volume_ratio_to_6m_avg").alias("max_volume_ratio"),
         F.least(F.count_if(F.col("volume_spike_category").isin(*HIGH_SPIKES)) / n, F.lit(1.0)).alias(
@@ -150,17 +149,12 @@ def _outcome_aggregates(distinct_tickers: Column, quantiles: Column | None) -> l
 
 
 def _outcome_select(agg: DataFrame) -> DataFrame:
-    percentiles = (
-        [F.col("q")[i].alias(name) for i, name in enumerate(PERCENTILE_COLUMNS)]
-        if "q" in agg.columns
-        else PERCENTILE_COLUMNS
-    )
     return agg.select(
         pattern_key(*OUTCOME_KEYS).alias("pattern_analysis_id"),
         *OUTCOME_KEYS,
         "pattern_occurrences", "unique_tickers", "avg_next_1m_return", "std_next_1m_return",
         "avg_next_3m_return", "std_next_3m_return", "next_1m_success_rate", "next_3m_success_rate",
-        *percentiles,
+        *PERCENTILE_COLUMNS,
         "avg_volume_ratio", "max_volume_ratio", "high_volume_spike_frequency",
     )
 
@@ -173,45 +167,47 @@ def volume_price_outcomes(forward: DataFrame, dim: DataFrame) -> DataFrame:
     Percentiles are exact and linearly interpolated, computed by
     `exact_percentiles`, which never gathers a whole group in one task.
     """
+    return _outcomes(forward, dim, F.count_distinct("ticker"))
+
+
+def _outcomes(forward: DataFrame, dim: DataFrame, distinct_tickers: Column) -> DataFrame:
     grouped = _outcome_groups(forward, dim)
     # Two passes read the labelled rows, so they are written once.
     path = fresh_dir(forward.sparkSession, "outcome-rows")
     grouped.write.parquet(path)
     groups = forward.sparkSession.read.schema(grouped.schema).parquet(path)
-    agg = groups.groupBy(*OUTCOME_KEYS).agg(*_outcome_aggregates(F.count_distinct("ticker"), None))
+    agg = groups.groupBy(*OUTCOME_KEYS).agg(*_outcome_aggregates(distinct_tickers))
     pct = exact_percentiles(groups, OUTCOME_KEYS, "next_1m_return", PERCENTILES, PERCENTILE_COLUMNS)
     return _outcome_select(agg.join(pct, OUTCOME_KEYS, "left"))
 
 
-def approx_volume_price_outcomes(forward: DataFrame, dim: DataFrame, accuracy: int = 10_000, rsd: float = 0.01) -> DataFrame:
-    """`volume_price_outcomes` with mergeable sketches for distinct tickers and percentiles.
+def approx_volume_price_outcomes(forward: DataFrame, dim: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """`volume_price_outcomes` with a mergeable sketch for the number of distinct tickers.
 
-    The aggregates are partial and mergeable, so a hot group is reduced in
-    many tasks before its final merge.  Percentiles are exact in groups of at
-    most `EXACT_UP_TO` values, where a sketch could miss the rank by more
-    than one value.
+    The percentiles are exact for every group, whatever its size.
     """
-    groups = with_group_size(_outcome_groups(forward, dim), OUTCOME_KEYS, "next_1m_return")
-    exact_part, sketch_part = small_exact_or_sketch("next_1m_return", PERCENTILES, accuracy=accuracy)
-    agg = groups.groupBy(*OUTCOME_KEYS).agg(
-        *_outcome_aggregates(F.approx_count_distinct("ticker", rsd), None), exact_part, sketch_part
-    )
-    return _outcome_select(coalesce_quantiles(agg, len(PERCENTILES)))
+    return _outcomes(forward, dim, F.approx_count_distinct("ticker", rsd))
 
 
 def volume_return_correlation(forward: DataFrame) -> DataFrame:
     """Pearson correlation of the volume ratio with later returns, per spike category and overall.
 
-    One rollup pass gives the per-category rows and the 'All' row.
+    One rollup pass gives the per-category rows and the 'All' row.  The
+    correlation is NULL with fewer than two pairs or when either side does not vary.
     """
     ratio = F.col("volume_ratio_to_6m_avg")
     n1, n3 = F.col("next_1m_return"), F.col("next_3m_cumulative_return")
+
+    def correlation(later: Column) -> Column:
+        paired = F.when(later.isNotNull(), ratio), F.when(ratio.isNotNull(), later)
+        return F.try_divide(F.covar_pop(ratio, later), F.stddev_pop(paired[0]) * F.stddev_pop(paired[1]))
+
     agg = forward.rollup("volume_spike_category").agg(
         F.grouping("volume_spike_category").alias("is_total"),
         F.count_if(ratio.isNotNull() & n1.isNotNull()).alias("n_pairs_1m"),
-        F.corr(ratio, n1).alias("corr_ratio_next_1m"),
+        correlation(n1).alias("corr_ratio_next_1m"),
         F.count_if(ratio.isNotNull() & n3.isNotNull()).alias("n_pairs_3m"),
-        F.corr(ratio, n3).alias("corr_ratio_next_3m"),
+        correlation(n3).alias("corr_ratio_next_3m"),
     )
     category = F.when(F.col("is_total") == 1, F.lit("All")).otherwise(F.col("volume_spike_category"))
     return agg.select(

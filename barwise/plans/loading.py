@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwise.operators import history as hi
 from barwise.operators import monitoring as mon
@@ -13,7 +12,7 @@ from barwise.operators import snapshot as sn
 from barwise.plans import load as ld
 from barwise.plans.common import Tables, output_dir, publish_table
 from barwise.sources import responses as rs
-from barwise.sources.store import read_stored
+from barwise.sources.store import has_data_files, read_stored
 from barwise.sources.tables import HISTORY_COLUMNS, SNAPSHOT_SCHEMA
 
 # Defaults of the landed-response window and the daily schedule.
@@ -71,9 +70,11 @@ def reconcile_responses_with_history(spark: SparkSession, tables_dir: str) -> Da
     return mon.reconcile_responses_with_history(rs.flatten_bar_responses(tb.responses), hi.compact_history(tb.history))
 
 
-def _history_copy(spark: SparkSession, tb: Tables, out: str) -> str:
+def _stored_history(spark: SparkSession, tb: Tables, out: str) -> str:
+    """The stored history under `out`; created from the raw table only if there is none yet."""
     path = f"{out}/history"
-    ld.create_history(spark, tb.history, path)
+    if not has_data_files(spark, path):
+        ld.create_history(spark, tb.history, path)
     return path
 
 
@@ -81,7 +82,7 @@ def purge_duplicates(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Store history, then delete rows with rn > 1 by rewriting only the months that lose rows."""
     tb = Tables(spark, tables_dir)
     out = output_dir(spark, out_dir, "purge")
-    path = _history_copy(spark, tb, out)
+    path = _stored_history(spark, tb, out)
     ld.purge_history(spark, path)
     return ld.read_history(spark, path)
 
@@ -90,16 +91,19 @@ def compact_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Store history, then rewrite it with one row per key; NULL tickers go to quarantine."""
     tb = Tables(spark, tables_dir)
     out = output_dir(spark, out_dir, "compact")
-    path = _history_copy(spark, tb, out)
+    path = _stored_history(spark, tb, out)
     ld.compact_stored_history(spark, path, f"{out}/quarantine_null_ticker")
     return ld.read_history(spark, path)
 
 
 def daily_incremental_load(spark: SparkSession, tables_dir: str, run_date: str = DAILY_RUN_DATE, out_dir: str | None = None) -> DataFrame:
-    """The daily load into a stored copy of history; returns history after the load."""
+    """The daily load into the history stored under `out_dir`; returns history after the load.
+
+    Called day after day with the same `out_dir`, it continues one table.
+    """
     tb = Tables(spark, tables_dir)
     out = output_dir(spark, out_dir, "daily-load")
-    path = _history_copy(spark, tb, out)
+    path = _stored_history(spark, tb, out)
     ld.incremental_load(spark, path, tb.responses, tb.universe, run_date, out)
     return ld.read_history(spark, path)
 
@@ -112,10 +116,10 @@ def range_backfill_load(
     load_date: str = BACKFILL_LOAD_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Backfill [start, end] into a stored copy of history; returns history after the load."""
+    """Backfill [start, end] into the history stored under `out_dir`; returns history after the load."""
     tb = Tables(spark, tables_dir)
     out = output_dir(spark, out_dir, "backfill")
-    path = _history_copy(spark, tb, out)
+    path = _stored_history(spark, tb, out)
     ld.backfill(spark, path, tb.responses, tb.universe, start, end, load_date, out)
     return ld.read_history(spark, path)
 
@@ -152,16 +156,16 @@ def publish_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def rolling_price_snapshot(spark: SparkSession, tables_dir: str, day: str = SNAPSHOT_DAY, out_dir: str | None = None) -> DataFrame:
-    """Roll the seven-bar snapshot forward by one day and write it under c_date."""
+    """Roll the seven-bar snapshot forward by one day; returns every row of the new snapshot.
+
+    Rows are stored by c_date.  A ticker without a bar moves one day on from its
+    own c_date, so the snapshot may hold several days.
+    """
     tb = Tables(spark, tables_dir)
     bars = sn.bars_of_day(rs.flatten_bar_responses(tb.responses), day)
-    rolled = sn.roll_snapshot(tb.snapshot, bars, day)
-    out = output_dir(spark, out_dir, "snapshot")
-    path = f"{out}/rolling_history"
-    rolled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("c_date").parquet(path)
-    return read_stored(spark, path, SNAPSHOT_SCHEMA).select("ticker", "c_date", "start_date", "price").where(
-        F.col("c_date") == F.lit(str(dt.date.fromisoformat(day))).cast("date")
-    )
+    path = f"{output_dir(spark, out_dir, 'snapshot')}/rolling_history/{dt.date.fromisoformat(day)}"
+    sn.roll_snapshot(tb.snapshot, bars, day).write.mode("overwrite").partitionBy("c_date").parquet(path)
+    return read_stored(spark, path, SNAPSHOT_SCHEMA).select("ticker", "c_date", "start_date", "price")
 
 
 def model_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -182,7 +186,7 @@ def daily_run(spark: SparkSession, tables_dir: str, run_date: str = DAILY_RUN_DA
 
     tb = Tables(spark, tables_dir)
     out = output_dir(spark, out_dir, "daily-run")
-    path = _history_copy(spark, tb, out)
+    path = _stored_history(spark, tb, out)
     ld.incremental_load(spark, path, tb.responses, tb.universe, run_date, out)
     summary, _ = build_models(spark, ld.read_history(spark, path), tb.details, f"{out}/models")
     return summary

@@ -14,15 +14,22 @@ from barwise.operators.history import purge_duplicates
 from barwise.plans import load as ld
 from barwise.plans.common import Tables, output_dir
 from barwise.sources.responses import flatten_bar_responses
-from barwise.sources.store import has_data_files, read_stored
+from barwise.sources.store import has_data_files, is_folder, read_stored
 from barwise.sources.tables import BAR_RESPONSES, SNAPSHOT_SCHEMA
 from barwise.streaming import ingest as si
 
 STREAM_END = "2025-02-26"
 
 
-def _responses(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    return si.response_stream(spark, tables_dir, f"{BAR_RESPONSES}.parquet", max_files)
+FILES_PER_BATCH = 100
+
+
+def _responses(spark: SparkSession, tables_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """The landed responses as a stream, whether the table is one file or a folder of part files."""
+    table = f"{BAR_RESPONSES}.parquet"
+    if is_folder(spark, f"{tables_dir}/{table}"):
+        return si.response_stream(spark, f"{tables_dir}/{table}", "*", max_files)
+    return si.response_stream(spark, tables_dir, table, max_files)
 
 
 def _start_history(spark: SparkSession, tb: Tables, out: str) -> str:
@@ -53,8 +60,10 @@ def streaming_monthly_bars(spark: SparkSession, tables_dir: str, out_dir: str |
     """Monthly bars kept current as bars stream in, for the months the stream touched."""
     out = output_dir(spark, out_dir, "stream-monthly")
     handler = _ingest(spark, tables_dir, out, with_monthly=True)
-    from barwise.operators.monthly import MONTHLY_BAR_COLUMNS
+    from barwise.operators.monthly import MONTHLY_BAR_COLUMNS, monthly_bars
 
+    if not has_data_files(spark, handler.monthly_path):
+        return monthly_bars(Tables(spark, tables_dir).panel()).limit(0)
     return spark.read.parquet(handler.monthly_path).select(*MONTHLY_BAR_COLUMNS)
 
 
@@ -79,6 +88,9 @@ def streaming_latest_close(spark: SparkSession, tables_dir: str, out_dir: str |
         df.write.mode("overwrite").parquet(target)
 
     si.run_available(latest.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/checkpoint")
+    schema = "ticker string, last_date date, close double, volume double, fetched_at timestamp"
+    if not has_data_files(spark, target):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(target)
 
 
@@ -87,7 +99,9 @@ def streaming_rolling_snapshot(spark: SparkSession, tables_dir: str, end: str =
     tb = Tables(spark, tables_dir)
     out = output_dir(spark, out_dir, "stream-snapshot")
     previous = tb.snapshot
-    start = previous.agg(F.date_add(F.max("c_date"), 1)).first()[0]
-    handler = si.SnapshotRoller(spark, previous, f"{out}/winners", f"{out}/rolling_history", start, end)
+    first, start = previous.agg(F.date_add(F.min("c_date"), 1), F.date_add(F.max("c_date"), 1)).first()
+    handler = si.SnapshotRoller(spark, previous, f"{out}/winners", f"{out}/rolling_history", start, end, first)
     si.run_available(_responses(spark, tables_dir).writeStream.foreachBatch(handler), f"{out}/checkpoint")
+    if not has_data_files(spark, handler.snapshot_path):
+        return previous
     return read_stored(spark, handler.snapshot_path, SNAPSHOT_SCHEMA)

@@ -58,6 +58,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)

@@ -142,7 +142,7 @@ class HistoryIngest:
         ensure_table(spark, self.monthly_path, schema, (PARTITION,))
         old = read_stored(spark, self.monthly_path, schema).where(F.col(PARTITION).isin(months))
         keep_old = old.join(touched_pairs, ["ticker", PARTITION], "left_anti")
-        replace_partitions(spark, keep_old.unionByName(fresh), self.monthly_path, (PARTITION,))
+        replace_partitions(spark, keep_old.unionByName(fresh), self.monthly_path, (PARTITION,), touched=months)
 
 
 AUDIT_FACT_SCHEMA = T.StructType(
@@ -217,21 +217,26 @@ def latest_bar_per_ticker(bars: DataFrame) -> DataFrame:
 
 
 class SnapshotRoller:
-    """foreachBatch handler: keep daily winners and the rolled seven-bar snapshot current."""
+    """foreachBatch handler: keep daily winners and the rolled seven-bar snapshot current.
 
-    def __init__(self, spark: SparkSession, previous: DataFrame, state_path: str, snapshot_path: str, start, end):
+    New tickers are taken from `start`.  `first` is the earliest day that any
+    known ticker still lacks (default `start`).
+    """
+
+    def __init__(self, spark: SparkSession, previous: DataFrame, state_path: str, snapshot_path: str, start, end, first=None):
         self.spark = spark
         self.previous = previous
         self.state_path = state_path
         self.snapshot_path = snapshot_path
         self.start = start
+        self.first = first or start
         self.end = end
         ensure_table(spark, state_path, WINNER_SCHEMA, (PARTITION,))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         bars = flatten_bar_responses(batch).where(
-            (F.col("date") >= F.lit(str(self.start)).cast("date")) & (F.col("date") <= F.lit(str(self.end)).cast("date"))
+            (F.col("date") >= F.lit(str(self.first)).cast("date")) & (F.col("date") <= F.lit(str(self.end)).cast("date"))
         )
         upsert_winners(spark, bars, self.state_path)
         winners = read_stored(spark, self.state_path, WINNER_SCHEMA).select(*WINNER_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from barwise.operators.volatility import months_from_panel
 from barwise.plans import analytics, checks, loading
 from barwise.sources.responses import read_bars
 from barwise.plans.common import Tables
@@ -62,9 +63,15 @@ def test_compaction_collapses_copies_before_the_shuffle(spark, sf001):
     assert "partial_max_by" in plan[shuffle:], "no map-side aggregate below the shuffle"
 
 
-def test_ranked_months_scan_history_once(spark, sf001):
-    df = analytics.volatility_ranks(spark, sf001)
+def test_months_to_rank_scan_history_once(spark, sf001):
+    df = months_from_panel(Tables(spark, sf001).panel())
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert plan.count("Scan parquet") == 1
     assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_no_window_holds_a_month_or_a_peer_group(spark, sf001):
+    for job in (analytics.volatility_ranks, analytics.volatility_timeseries):
+        windows = [line for line in _plan(job(spark, sf001)).splitlines() if "Window [" in line or "Window(" in line]
+        assert not [w for w in windows if "[ticker" not in w]

@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from barwise.operators.quantiles import exact_percentiles
+from barwise.operators.quantiles import exact_percentiles, value_ranks
 
 PROBS = (0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0)
 NAMES = [f"p{i}" for i in range(len(PROBS))]
@@ -38,20 +38,26 @@ def test_matches_builtin_percentile_with_a_hot_group(spark):
             assert abs(g[key][n] - row[n]) < 1e-9, (key, n, g[key][n], row[n])
 
 
-def test_small_groups_exact_large_groups_within_rank_tolerance(spark):
-    from barwise.operators.quantiles import coalesce_quantiles, small_exact_or_sketch, with_group_size
-
+def test_small_and_large_groups_have_one_definition(spark):
     rng = random.Random(5)
-    big = [("big", rng.random()) for _ in range(12_000)]
-    small = [("small", float(x)) for x in (1.0, 2.0, 4.0)]
-    df = spark.createDataFrame(big + small + [(None, 3.0), (None, 5.0)], "g string, v double")
-    probs = (0.05, 0.5, 0.95)
-    exact_part, sketch_part = small_exact_or_sketch("v", probs)
-    agg = with_group_size(df, ["g"], "v").groupBy("g").agg(exact_part, sketch_part)
-    out = {r.g: r.q for r in coalesce_quantiles(agg, len(probs)).collect()}
-    assert out["small"] == pytest.approx([1.1, 2.0, 3.8])
-    assert out[None] == pytest.approx([3.1, 4.0, 4.9])
-    values = sorted(v for _, v in big)
-    for p, v in zip(probs, out["big"]):
-        below = sum(1 for x in values if x <= v) / len(values)
-        assert v in values and abs(below - p) <= 0.01
+    groups = {"big": [rng.random() for _ in range(12_000)], "small": [1.0, 2.0, 4.0], None: [3.0, 5.0]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    out = {r.g: (r.lo, r.mid, r.hi) for r in exact_percentiles(df, ["g"], "v", (0.05, 0.5, 0.95), ["lo", "mid", "hi"]).collect()}
+    for g, values in groups.items():
+        ordered = sorted(values)
+        for p, got in zip((0.05, 0.5, 0.95), out[g]):
+            at = p * (len(ordered) - 1)
+            low = int(at)
+            high = min(low + 1, len(ordered) - 1)
+            assert got == pytest.approx(ordered[low] + (at - low) * (ordered[high] - ordered[low]))
+
+
+def test_ranks_equal_window_ranks(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([0.0, 0.5, 1.0, 2.0, None, rng.random()])) for _ in range(500)] + [("lone", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.v): (r.below, r.equal, r.total) for r in value_ranks(df, ["g"], "v").collect()}
+    size = lambda v: (v is not None, v or 0.0)
+    for g, v in set(rows):
+        own = [size(x) for h, x in rows if h == g]
+        assert got[g, v] == (sum(x < size(v) for x in own), own.count(size(v)), len(own))
