@@ -9,10 +9,10 @@ number of leading zeros and ten more bits.  Then:
    the band's most central node only, never with all: first by the similarity
    that the registers estimate, corrected for chance collisions, then by the
    full sets.  Confirmed links form components.
-3. Candidates that are still in different components are searched exactly: two
-   sets that are similar enough must share one of their rarest shingles (prefix
-   filter), at a place that leaves room for the required overlap.  This finds
-   the links between members of large groups that step 2 never compared.
+3. Bands whose nodes are still in different components are searched exactly:
+   two sets that are similar enough must share one of their rarest shingles
+   (prefix filter), at a place that leaves room for the required overlap.  This
+   finds the links between members of large groups that step 2 never compared.
 """
 
 from __future__ import annotations
@@ -116,19 +116,30 @@ def band_rows(nodes: DataFrame) -> DataFrame:
     return rows.select(F.xxhash64("b.i", "b.part").alias("band"), "node")
 
 
-def central_pairs(bands: DataFrame) -> DataFrame:
+def shared_bands(bands: DataFrame) -> DataFrame:
+    """(band, node, n): the bands that n > 1 nodes share."""
+    return bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band")
+
+
+def central_pairs(shared: DataFrame) -> DataFrame:
     """(a, b): every node that shares a band, with the most central node of each of its bands.
 
     A node is central if its bands are shared by many: in a group of edited
     copies that is the original or the least edited copy, to which most others
     are similar.  The central node is paired with itself.
     """
-    shared = stored(bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"), "shared-bands")
     central = shared.groupBy("node").agg(F.sum("n").alias("weight"))
     heads = shared.join(central, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("head"))
     return shared.join(heads, "band").select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
 
 
+def undecided_nodes(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """(node): the nodes that share a band with a node of another component."""
+    placed = shared.select("band", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return placed.join(mixed, "band", "left_semi").select("node").distinct()
+
+
 def compare_pairs(pairs: DataFrame, nodes: DataFrame, columns: list[str], test) -> DataFrame:
     """Pairs (a, b) that pass `test`, which gets the given node columns of both sides and returns a mask."""
     sides = pairs
@@ -168,11 +179,14 @@ def shared_at_least(percent: int):
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(h, place, node, component, n_shingles): each set's rarest shingles, as many as the prefix filter needs.
+    """(h, before, place, node, component, n_shingles): each set's rarest shingles, as many as the prefix filter needs.
+
+    `before` is the next rarer shingle of the same set, null for the rarest.
 
     Rarity comes from a table of 2^16 counters over all these sets.  Any common
     order keeps the search exact; a good one keeps it small.
     """
+    rare = pa.struct([("h", pa.int64()), ("before", pa.int64())])
 
     def count(batches):
         for batch in batches:
@@ -194,19 +208,29 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                 order = np.lexsort((hashes, shared.value[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]))
                 need = -(-percent * len(hashes) // 100)
                 rarest.append(hashes[order[: len(hashes) - need + 1]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(3)] + [pa.array(rarest, pa.list_(pa.int64()))], names=["node", "component", "n_shingles", "rarest"])
+            ends = np.cumsum([0] + [len(x) for x in rarest])
+            h = np.concatenate([*rarest, np.zeros(0, np.int64)])
+            first = np.isin(np.arange(len(h)), ends)
+            pairs = pa.StructArray.from_arrays([pa.array(h), pa.array(np.roll(h, 1), mask=first)], fields=list(rare))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+            yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(3)] + [lists], names=["node", "component", "n_shingles", "rarest"])
 
-    schema = "node bigint, component bigint, n_shingles bigint, rarest array<bigint>"
-    return sets.select("node", "component", "n_shingles", "shingles").mapInArrow(choose, schema).select(F.posexplode("rarest").alias("place", "h"), "node", "component", "n_shingles")
+    schema = "node bigint, component bigint, n_shingles bigint, rarest array<struct<h: bigint, before: bigint>>"
+    chosen = sets.select("node", "component", "n_shingles", "shingles").mapInArrow(choose, schema)
+    return chosen.select(F.posexplode("rarest").alias("place", "r"), "node", "component", "n_shingles").select("r.*", "place", "node", "component", "n_shingles")
 
 
 def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a rare shingle and can still reach the similarity."""
+    """Pairs of different components that share a rare shingle and can still reach the similarity.
+
+    Where both sets also share the next rarer shingle, that one already makes the pair.
+    """
     rows = stored(rare_shingles(sets, percent), "rare-shingles")
-    a, b = (rows.select("h", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n_shingles", "place")]) for s in "ab")
+    a, b = (rows.select("h", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n_shingles", "place", "before")]) for s in "ab")
     needed = percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
     room = [(F.col(f"n_shingles_{s}") - F.col(f"place_{s}")) * (100 + percent) >= needed for s in "ab"]
-    joined = a.join(b, (a["h"] == b["h"]) & (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & room[0] & room[1])
+    new = F.coalesce(F.col("before_a") != F.col("before_b"), F.lit(True))
+    joined = a.join(b, (a["h"] == b["h"]) & (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & room[0] & room[1] & new)
     return joined.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
@@ -214,7 +238,8 @@ def similar_nodes(docs: DataFrame, sketches: DataFrame, key: str, text: str, siz
     """(node, component) of nodes that are linked with another one."""
     nodes = sketches.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct("key", "text_key")).alias("own"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles"))
     nodes = stored(nodes, "distinct-sets")
-    met = stored(central_pairs(band_rows(nodes)), "band-pairs")
+    shared = stored(shared_bands(band_rows(nodes)), "shared-bands")
+    met = stored(central_pairs(shared), "band-pairs")
     active = met.select(F.col("a").alias("node")).distinct()
     wanted = nodes.join(active, "node").select("node", "n_shingles", "registers", "own.*")
 
@@ -231,7 +256,8 @@ def similar_nodes(docs: DataFrame, sketches: DataFrame, key: str, text: str, siz
     close = compare_pairs(met.filter("a <> b"), sets, ["registers", "n_shingles"], estimated_above(margin))
     links = stored(compare_pairs(close, sets, ["shingles"], shared_at_least(percent)), "similar-pairs")
     components = stored(connected_components(links), "components")
-    labelled = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    undecided = sets.join(undecided_nodes(shared, components), "node", "left_semi")
+    labelled = undecided.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     more = stored(compare_pairs(prefix_pairs(labelled, percent), sets, ["shingles"], shared_at_least(percent)), "similar-pairs")
     if more.isEmpty():
         return components
