@@ -182,13 +182,16 @@ def volatility_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def split_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unadjusted split jumps in history, checked against the adjusted responses."""
+    """Unadjusted split jumps in history as first loaded, checked against responses and later loads."""
     from barwise.operators.monitoring import latest_response_bars
+    from barwise.operators.clean import clean_prices as clean
+    from barwise.operators.splits import first_loaded_bars, reloaded_bars
     from barwise.operators.splits import split_detection as detect
     from barwise.sources.responses import flatten_bar_responses
 
     tb = Tables(spark, tables_dir)
-    return detect(tb.panel(), latest_response_bars(flatten_bar_responses(tb.responses)))
+    panel = clean(first_loaded_bars(tb.history))
+    return detect(panel, latest_response_bars(flatten_bar_responses(tb.responses)), reloaded_bars(tb.history))
 
 
 def volume_price_outcomes_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:

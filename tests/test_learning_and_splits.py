@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from barwise.operators.clean import clean_prices
-from barwise.operators.splits import split_candidates, split_detection
+from barwise.operators.splits import first_loaded_bars, reloaded_bars, split_candidates, split_detection
 from barwise.plans import analytics
 from barwise.sources.tables import HISTORY_SCHEMA
 
@@ -64,4 +64,26 @@ def test_adjusted_responses_confirm_a_split(spark):
         [("SPL", day.prev_date, 50.1), ("SPL", day.split_date, 50.05)], "ticker string, date date, close double"
     )
     row = split_detection(panel, resp).first()
-    assert row.confirmed_by_responses is True
+    assert row.confirmed_by_later is True
+
+
+def test_a_reload_confirms_the_split_and_its_edge_is_no_split(spark):
+    days = [dt.date(2024, 7, 1) + dt.timedelta(days=i) for i in range(20)]
+    reload = dt.date(2024, 8, 1)
+    rows = []
+    for i, day in enumerate(days):
+        close = 100.0 + i % 3 if i < 12 else 25.0 + i % 2
+        rows.append(("SPL", day, close, close, 1000.0, close, close, 1, day))
+        if i >= 6:  # loaded again after the split, with adjusted prices
+            late = 25.0 + i % 2
+            rows.append(("SPL", day, late, late, 1000.0, late, late, 1, reload))
+    history = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    found = split_detection(clean_prices(first_loaded_bars(history)), reloaded_bars(history)).collect()
+    assert [(r.split_date, r.split_ratio, r.confirmed_by_later) for r in found] == [(days[12], "4:1", True)]
+
+
+def test_a_price_fall_that_later_loads_still_show_is_no_split(spark):
+    panel = _panel(spark, [100.0] * 6 + [50.0] * 6)
+    day = split_candidates(panel).first()
+    later = spark.createDataFrame([("SPL", day.prev_date, 100.0), ("SPL", day.split_date, 50.0)], "ticker string, date date, close double")
+    assert split_detection(panel, later).count() == 0
