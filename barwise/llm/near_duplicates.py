@@ -29,7 +29,6 @@ from barwise.llm.components import connected_components
 BUCKET_BITS, MANTISSA_BITS = 7, 10
 REGISTERS = 1 << BUCKET_BITS
 BAND = 5
-COUNTERS = 1 << 16
 
 
 def shingle_sets(block: TextBlock, size: int) -> list[np.ndarray]:
@@ -181,43 +180,22 @@ def shared_at_least(percent: int):
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """(h, before, place, node, component, n_shingles): each set's rarest shingles, as many as the prefix filter needs.
 
-    `before` is the next rarer shingle of the same set, null for the rarest.
-
-    Rarity comes from a table of 2^16 counters over all these sets.  Any common
-    order keeps the search exact; a good one keeps it small.
+    The order is by the number of these sets that have a shingle, counted
+    exactly.  Shingles of one set only come first and can't make a pair, so they
+    are left out, but they take up places: a set with many of its own has no row
+    left.  `before` is the next rarer shared shingle of the same set, null for
+    the rarest.
     """
-    rare = pa.struct([("h", pa.int64()), ("before", pa.int64())])
-
-    def count(batches):
-        for batch in batches:
-            hashes = batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            totals = np.bincount((hashes & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-            used = np.flatnonzero(totals)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["at", "n"])
-
-    totals = np.zeros(COUNTERS, np.int64)
-    for r in sets.select("shingles").mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).collect():
-        totals[r["at"]] = r["n"]
-    shared = sets.sparkSession.sparkContext.broadcast(totals)
-
-    def choose(batches):
-        for batch in batches:
-            rarest = []
-            for own in batch.column(3):
-                hashes = own.values.to_numpy(zero_copy_only=False).view(np.uint64)
-                order = np.lexsort((hashes, shared.value[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]))
-                need = -(-percent * len(hashes) // 100)
-                rarest.append(hashes[order[: len(hashes) - need + 1]].view(np.int64))
-            ends = np.cumsum([0] + [len(x) for x in rarest])
-            h = np.concatenate([*rarest, np.zeros(0, np.int64)])
-            first = np.isin(np.arange(len(h)), ends)
-            pairs = pa.StructArray.from_arrays([pa.array(h), pa.array(np.roll(h, 1), mask=first)], fields=list(rare))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(3)] + [lists], names=["node", "component", "n_shingles", "rarest"])
-
-    schema = "node bigint, component bigint, n_shingles bigint, rarest array<struct<h: bigint, before: bigint>>"
-    chosen = sets.select("node", "component", "n_shingles", "shingles").mapInArrow(choose, schema)
-    return chosen.select(F.posexplode("rarest").alias("place", "r"), "node", "component", "n_shingles").select("r.*", "place", "node", "component", "n_shingles")
+    rows = sets.select("node", F.explode("shingles").alias("h"))
+    counts = rows.groupBy("h").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = rows.join(counts, "h").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("shared"))
+    placed = sets.select("node", "component", "n_shingles").join(shared, "node").withColumn("own", F.col("n_shingles") - F.size("shared"))
+    wanted = F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1 - F.col("own")
+    rarest = F.slice("shared", F.lit(1), F.greatest(wanted, F.lit(0)).cast("int"))
+    lists = placed.select("node", "component", "n_shingles", "own", rarest.alias("rarest"))
+    chosen = lists.select("node", "component", "n_shingles", "own", "rarest", F.posexplode("rarest").alias("i", "r"))
+    before = F.when(F.col("i") > 0, F.get("rarest", F.col("i") - 1)["h"])
+    return chosen.select(F.col("r.h").alias("h"), before.alias("before"), (F.col("own") + F.col("i")).alias("place"), "node", "component", "n_shingles")
 
 
 def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
