@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from barwise.sources.store import store_rows
+
 DIRECTION_SPLIT = "2024-01-01"
 
 
@@ -25,7 +27,7 @@ def next_month_direction_model(forward: DataFrame, split: str | dt.date = DIRECT
     standardised) and one-hot spike category and price pattern.
     """
     cut = F.lit(str(split)).cast("date")
-    data = forward.select(
+    features = forward.select(
         "monthly_metric_id", "ticker", "month_date",
         F.col("next_1m_positive").cast("int").alias("label"),
         F.col("volume_ratio_to_6m_avg").cast("double").alias("ratio"),
@@ -33,6 +35,7 @@ def next_month_direction_model(forward: DataFrame, split: str | dt.date = DIRECT
         F.coalesce("volume_spike_category", F.lit("none")).alias("category"),
         F.coalesce("volume_price_pattern", F.lit("none")).alias("pattern"),
     )
+    data = store_rows(features, "direction-features")
     train = data.where(F.col("month_date") < cut).withColumn("label_d", F.col("label").cast("double"))
     score = data.where(F.col("month_date") >= cut)
     pipeline = Pipeline(
@@ -67,7 +70,8 @@ def volatility_profile_clusters(profile: DataFrame, k: int = 4, seed: int = 7) -
     than `k` there are fewer clusters.
     """
     cols = PROFILE_FEATURES
-    data = profile.select("ticker", "sector", "industry", *[F.col(c).cast("double").alias(c) for c in cols])
+    features = profile.select("ticker", "sector", "industry", *[F.col(c).cast("double").alias(c) for c in cols])
+    data = store_rows(features, "profile-features")
     imputed = [f"{c}_i" for c in cols]
     pipeline = Pipeline(
         stages=[

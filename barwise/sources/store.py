@@ -111,6 +111,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
+def store_rows(df: DataFrame, label: str) -> DataFrame:
+    """Write rows to a new work folder and read them back, so that repeated passes don't compute them again."""
+    path = fresh_dir(df.sparkSession, label)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(
     spark: SparkSession,
     new_content: DataFrame,

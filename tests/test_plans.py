@@ -8,6 +8,7 @@ from barwise.operators.volatility import months_from_panel
 from barwise.plans import analytics, checks, loading
 from barwise.sources.responses import read_bars
 from barwise.plans.common import Tables
+from barwise.plans.load import create_history, read_months
 
 LAZY_JOBS = [
     analytics.clean_daily_panel, analytics.daily_returns, analytics.volatility_ranks,
@@ -75,3 +76,16 @@ def test_no_window_holds_a_month_or_a_peer_group(spark, sf001):
     for job in (analytics.volatility_ranks, analytics.volatility_timeseries):
         windows = [line for line in _plan(job(spark, sf001)).splitlines() if "Window [" in line or "Window(" in line]
         assert not [w for w in windows if "[ticker" not in w]
+
+
+def test_each_response_body_is_parsed_once(spark, sf001):
+    plan = loading.flatten_bar_responses(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
+def test_reading_months_prunes_the_other_partitions(spark, sf001, tmp_path):
+    path = str(tmp_path / "history")
+    create_history(spark, Tables(spark, sf001).history, path)
+    months = read_months(spark, path, ["2024-03"])
+    assert "PartitionFilters: [isnotnull(month" in _plan(months)
+    assert {f"{r.date:%Y-%m}" for r in months.select("date").distinct().collect()} == {"2024-03"}
