@@ -1,15 +1,18 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
-
-Each benchmark item gives seeds: of every few consecutive word n-grams the one
-that is rarest in the corpus, so that even an edited copy keeps some and no item
-goes without.  A fixed-size bitmap of the seeds tells tasks which passages of
-the documents to look at.  These are joined to the items by seed, and every
-passage and item that share one are aligned word by word (Smith-Waterman), which
-scores copies with changed, missing or added words.
+"""Benchmark decontamination: shared word pairs, then local alignment.
+
+A copy that aligns well with a benchmark item keeps many of its pairs of
+neighbouring words, whichever words were changed.  A fixed-size bitmap of the
+pairs tells tasks which passages of the documents hold enough of them.  For each
+passage and item the shared pairs are counted, and where there are as many as an
+alignment with the wanted score needs, the two are aligned word by word
+(Smith-Waterman), which scores copies with changed, missing or added words.  The
+count never rules out an alignment that would reach the score.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +21,8 @@ from pyspark.sql import types as T
 
 from barwise.llm.blocks import LOWER, NOT_ALNUM, TextBlock, annotate, find_words, hash_words, shingle_hashes, stored
 
-SEED_WORDS = 3
-SPACING = 4
+SEED_WORDS = 2
+MIN_WORDS = 3
 BITMAP_BITS = 22
 
 HASHES = T.ArrayType(T.LongType())
@@ -35,7 +38,7 @@ def words_and_seeds(block: TextBlock):
 
 
 def item_words(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """Each item's words and n-grams as hashes, in order."""
+    """Each item's words and word pairs as hashes, in order."""
 
     def split(block: TextBlock):
         words, hashes, seeds, at = words_and_seeds(block)
@@ -61,44 +64,30 @@ def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def corpus_counts(docs: DataFrame, text: str, bits: np.ndarray) -> DataFrame:
-    """How often n-grams that fall into the bitmap occur in all texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def count(block: TextBlock):
-        _, _, seeds, _ = words_and_seeds(block)
-        found, times = np.unique(seeds[in_bitmap(shared.value, seeds)], return_counts=True)
-        rest = [None] * (len(block) - 1)
-        return [found.view(np.int64).tolist(), *rest], [times.tolist(), *rest]
-
-    parts = annotate(docs, text, [T.StructField("h", HASHES), T.StructField("n", HASHES)], count, keep=[])
-    return parts.select(F.explode(F.arrays_zip("h", "n")).alias("x")).groupBy(F.col("x.h").alias("h")).agg(F.sum("x.n").alias("n"))
-
+def seeded_passages(docs: DataFrame, text: str, bits: np.ndarray, reach: int, fewest: int, words_too: bool = False) -> DataFrame:
+    """Add `passages`: stretches of each text with at least `fewest` seeds, with their words if asked for.
 
-def rare_seeds(items: DataFrame, counts: DataFrame) -> DataFrame:
-    """(item_id, h): of every `SPACING` consecutive n-grams of an item, the rarest in the corpus."""
-    placed = items.select("item_id", F.posexplode("grams").alias("pos", "h")).join(counts, "h", "left")
-    rank = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "h")
-    windows = placed.withColumn("w", F.explode(F.sequence(F.greatest(F.col("pos") - (SPACING - 1), F.lit(0)), F.col("pos"))))
-    return windows.groupBy("item_id", "w").agg(F.min(rank).alias("r")).select("item_id", F.col("r.h").alias("h")).distinct()
-
-
-def seeded_passages(docs: DataFrame, text: str, bits: np.ndarray, longest: int) -> DataFrame:
-    """Add `passages`: the stretches of each text around seeds, each three times the longest item."""
+    A passage is twice as long as `reach` and the next may start `reach` words
+    later, so that every alignment of up to `reach` words lies within one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def cut(block: TextBlock):
         words, hashes, seeds, at = words_and_seeds(block)
         hit = np.flatnonzero(in_bitmap(shared.value, seeds))
         rows = words.rows[at[hit]]
-        part = (at[hit] - words.first[rows]) // longest
-        passages: list[list[dict]] = [[] for _ in range(len(block))]
+        part = (at[hit] - words.first[rows]) // reach
         edges = np.flatnonzero(np.diff(rows) | np.diff(part)) + 1
-        for own in np.split(np.arange(len(hit)), edges) if len(hit) else []:
-            row, k = int(rows[own[0]]), int(part[own[0]])
+        begins = np.concatenate(([0], edges)) if len(hit) else edges
+        stops = np.append(edges, len(hit))[: len(begins)]
+        follows = (rows[begins[1:]] == rows[begins[:-1]]) & (part[begins[1:]] == part[begins[:-1]] + 1)
+        stops[:-1] = np.where(follows, stops[1:], stops[:-1])
+        passages: list[list[dict]] = [[] for _ in range(len(block))]
+        for i in np.flatnonzero(stops - begins >= fewest).tolist():
+            row, start = int(rows[begins[i]]), int(part[begins[i]]) * reach
             first, last = int(words.first[row]), int(words.first[row + 1])
-            start = max(first, first + (k - 1) * longest)
-            passages[row].append({"start": start - first, "words": hashes[start : min(last, first + (k + 2) * longest)], "seeds": np.unique(seeds[hit[own]]).view(np.int64)})
+            own = hashes[first + start : min(last, first + start + 2 * reach)] if words_too else None
+            passages[row].append({"start": start, "words": own, "seeds": np.unique(seeds[hit[begins[i] : stops[i]]]).view(np.int64)})
         return [pa.array(passages, pa.list_(pa.struct([("start", pa.int64()), ("words", pa.list_(pa.int64())), ("seeds", pa.list_(pa.int64()))])))]
 
     return annotate(docs, text, [T.StructField("passages", T.ArrayType(PASSAGE))], cut, [c for c in docs.columns if c != text])
@@ -135,19 +124,25 @@ def find_leaks(
     empty texts hold nothing.  Items of fewer than three words aren't searched
     for.  Repeated items are reported under each id, repeated documents once.
     """
-    items = stored(item_words(benchmark, item, item_text).filter(F.size("grams") > 0), "benchmark-items")
-    longest = items.agg(F.max(F.size("item_words"))).first()[0] or 1
-    counts = corpus_counts(docs, text, bitmap(items.select(F.explode("grams").alias("h"))))
-    seeds = stored(rare_seeds(items, counts), "benchmark-seeds")
-    own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    passages = (
-        seeded_passages(own, "text", bitmap(seeds), longest)
-        .select("key", F.explode("passages").alias("p")).select("key", "p.*")
-        .withColumn("passage", F.xxhash64("key", "start", "words"))
-    )
-    passages = stored(passages, "seeded-passages")
-    pairs = passages.select("passage", F.explode("seeds").alias("h")).join(seeds, "h").select("passage", "item_id").distinct()
-    sides = pairs.join(passages.drop("seeds").dropDuplicates(["passage"]), "passage").join(items.drop("grams"), "item_id")
+    size = F.size("item_words")
+    # An alignment with the score s has at least s - 1 pairs of neighbouring equal words.
+    needed = F.greatest(F.ceil(size * min_score - 1e-9) - 1, F.lit(1))
+    items = stored(item_words(benchmark, item, item_text).filter(size >= MIN_WORDS).withColumn("needed", needed), "benchmark-items")
+    longest, fewest = items.agg(F.max(size), F.min("needed")).first()
+    reach = math.ceil((2 - min_score) * (longest or 1))  # the most words an alignment with that score can span
+    seeds = stored(items.select("item_id", "needed", F.explode("grams").alias("h")).groupBy("item_id", "needed", "h").count(), "benchmark-seeds")
+    bits = bitmap(seeds)
+    own = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("doc", F.xxhash64("key", "text"))
+
+    def passages(texts: DataFrame, *columns: str, words_too: bool = False) -> DataFrame:
+        cut = seeded_passages(texts, "text", bits, reach, fewest or 1, words_too)
+        return cut.select("key", "doc", F.explode("passages").alias("p")).select(*columns)
+
+    seeded = stored(passages(own, "doc", "p.start", "p.seeds"), "seeded-passages")
+    shared = seeded.select("doc", "start", F.explode("seeds").alias("h")).join(seeds, "h").groupBy("doc", "start", "item_id", "needed").agg(F.sum("count").alias("n"))
+    pairs = stored(shared.filter("n >= needed").select("doc", "start", "item_id"), "passage-items")
+    texts = own.join(pairs.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+    sides = passages(texts, "key", "doc", "p.start", "p.words", words_too=True).join(pairs, ["doc", "start"]).join(items.select("item_id", "item_words"), "item_id")
     schema = T.StructType([sides.schema["key"], sides.schema["item_id"], T.StructField("score", T.DoubleType()), T.StructField("end_word", T.LongType())])
 
     def score(batches):
