@@ -23,6 +23,8 @@ from barwise.llm.blocks import LOWER, NOT_ALNUM, TextBlock, annotate, find_words
 
 SEED_WORDS = 2
 MIN_WORDS = 3
+#: Items of up to so many words count only when all their words align: parts of them are common phrases.
+SHORT_ITEM = 6
 BITMAP_BITS = 22
 
 HASHES = T.ArrayType(T.LongType())
@@ -120,14 +122,16 @@ def find_leaks(
     """(key, item_id, score, end_word): documents that hold a benchmark item or an edited copy.
 
     The score is the alignment's, divided by the item's number of words; 1 is a
-    verbatim copy.  One row per document and item, the best place.  Null and
-    empty texts hold nothing.  Items of fewer than three words aren't searched
-    for.  Repeated items are reported under each id, repeated documents once.
+    verbatim copy.  Items of up to six words must align in full, others with
+    `min_score`.  One row per document and item, the best place.  Null and empty
+    texts hold nothing.  Items of fewer than three words aren't searched for.
+    Repeated items are reported under each id, repeated documents once.
     """
     size = F.size("item_words")
     # An alignment with the score s has at least s - 1 pairs of neighbouring equal words.
-    needed = F.greatest(F.ceil(size * min_score - 1e-9) - 1, F.lit(1))
-    items = stored(item_words(benchmark, item, item_text).filter(size >= MIN_WORDS).withColumn("needed", needed), "benchmark-items")
+    least = F.when(size <= SHORT_ITEM, 1.0).otherwise(min_score)
+    needed = F.greatest(F.ceil(size * least - 1e-9) - 1, F.lit(1))
+    items = stored(item_words(benchmark, item, item_text).filter(size >= MIN_WORDS).withColumn("least", least).withColumn("needed", needed), "benchmark-items")
     longest, fewest = items.agg(F.max(size), F.min("needed")).first()
     reach = math.ceil((2 - min_score) * (longest or 1))  # the most words an alignment with that score can span
     seeds = stored(items.select("item_id", "needed", F.explode("grams").alias("h")).groupBy("item_id", "needed", "h").count(), "benchmark-seeds")
@@ -142,8 +146,8 @@ def find_leaks(
     shared = seeded.select("doc", "start", F.explode("seeds").alias("h")).join(seeds, "h").groupBy("doc", "start", "item_id", "needed").agg(F.sum("count").alias("n"))
     pairs = stored(shared.filter("n >= needed").select("doc", "start", "item_id"), "passage-items")
     texts = own.join(pairs.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-    sides = passages(texts, "key", "doc", "p.start", "p.words", words_too=True).join(pairs, ["doc", "start"]).join(items.select("item_id", "item_words"), "item_id")
-    schema = T.StructType([sides.schema["key"], sides.schema["item_id"], T.StructField("score", T.DoubleType()), T.StructField("end_word", T.LongType())])
+    sides = passages(texts, "key", "doc", "p.start", "p.words", words_too=True).join(pairs, ["doc", "start"]).join(items.select("item_id", "item_words", "least"), "item_id")
+    schema = T.StructType([sides.schema["key"], sides.schema["item_id"], sides.schema["least"], T.StructField("score", T.DoubleType()), T.StructField("end_word", T.LongType())])
 
     def score(batches):
         for batch in batches:
@@ -153,9 +157,9 @@ def find_leaks(
                 own_words = columns["item_words"][i].values.to_numpy(zero_copy_only=False)
                 best, end = align(own_words, columns["words"][i].values.to_numpy(zero_copy_only=False))
                 out.append((best / len(own_words), columns["start"][i].as_py() + end))
-            ids = [batch.column(batch.schema.get_field_index(c)) for c in ("key", "item_id")]
+            ids = [batch.column(batch.schema.get_field_index(c)) for c in ("key", "item_id", "least")]
             yield pa.RecordBatch.from_arrays([*ids, pa.array([s for s, _ in out], pa.float64()), pa.array([e for _, e in out], pa.int64())], names=schema.names)
 
-    found = sides.mapInArrow(score, schema).filter(F.col("score") >= min_score)
+    found = sides.mapInArrow(score, schema).filter(F.col("score") >= F.col("least"))
     best = found.groupBy("key", "item_id").agg(F.max(F.struct("score", F.negative("end_word").alias("e"))).alias("b"))
     return best.select(F.col("key").alias(key), "item_id", "b.score", F.negative("b.e").alias("end_word"))
