@@ -29,7 +29,10 @@ _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9(](?:[ ().:/-]?[0-9)]){6,}")
+_DIGIT = re.compile("[0-9]")
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]{1,64}(?: ?[\[(] ?dot ?[\])] ?| ?\. ?)[A-Za-z]{2,24}", re.IGNORECASE | re.ASCII)
+#: What every match of `_SPELLED` holds; much faster to search for.
+_SPELLED_AT = re.compile(r"[\[(] ?at ?[\])]", re.IGNORECASE | re.ASCII)
 
 #: Words around a span that speak for personal data, and against it.
 _PERSONAL = re.compile(r"\b(?:e-?mail|mail|phone|tel|call|mobile|fax|contact|card|visa|account|iban|passport|ssn|address|born|ip)\b", re.IGNORECASE)
@@ -100,7 +103,7 @@ def propose_spans(docs: DataFrame, text: str = "text", keep: list[str] | None =
         for value in block.strings():
             spans = pattern_spans(value)
             taken = sorted((s, e) for _, s, e in spans)
-            loose = [m.span() for p in (_NUMBER, _SPELLED) if p is _NUMBER or "at" in value for m in p.finditer(value)] if taken or re.search("[0-9]|[\\[(] ?at", value) else []
+            loose = [m.span() for p, part in ((_NUMBER, _DIGIT), (_SPELLED, _SPELLED_AT)) if part.search(value) for m in p.finditer(value)]
             spans += [(OTHER, s, e) for s, e in sorted(set(loose)) if not any(s < y and x < e for x, y in taken)]
             rows.append([{"kind": k, "start": s, "end": e, "votes": vote(value, k, s, e)} for k, s, e in spans])
         return [rows]
