@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import decontamination, host_rules, language, licenses, mixing, near_duplicates, secrets, url_filter, warc
+from barwise.llm import decontamination, host_rules, language, licenses, mixing, near_duplicates, secrets, simhash, url_filter, warc
 from barwise.llm import personal_data as pii
 from barwise.llm.blocks import stored
 from barwise.sources.store import fresh_dir
@@ -127,3 +127,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near_duplicates.group_near_duplicates(documents(spark, tables_dir), size=3, percent=85)
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over four-word shingles differ in at most four bits."""
+    grouped = simhash.group_by_fingerprint(documents(spark, tables_dir), size=4)
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
