@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import decontamination, host_rules, language, licenses, mixing, near_duplicates, secrets, simhash, url_filter, warc
+from barwise.llm import decontamination, host_rules, language, licenses, mixing, near_duplicates, secrets, simhash, token_alignment, url_filter, warc
 from barwise.llm import personal_data as pii
 from barwise.llm.blocks import stored
 from barwise.sources.store import fresh_dir
@@ -133,3 +135,12 @@ def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over four-word shingles differ in at most four bits."""
     grouped = simhash.group_by_fingerprint(documents(spark, tables_dir), size=4)
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document.
+
+    The tokenizers' files are read from `tokenizer_dir`, or else the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(documents(spark, tables_dir), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))

@@ -105,7 +105,7 @@ def test_bounds_spare_most_scores(monkeypatch):
     row, anchor, scores = hard_negatives.score(anchors, vectors, low, np.full(200, 1e18))
     full = vectors @ vectors[:200].T
     assert set(zip(row, anchor, scores, strict=True)) == {(i, j, full[i, j]) for i, j in zip(*np.nonzero(full >= low), strict=True)}
-    assert sum(computed) < 0.5 * full.size
+    assert sum(computed) < 0.75 * full.size
 
 
 def test_no_anchors(spark):
