@@ -5,9 +5,7 @@ aligned once, and what it adds to the corpus-wide counts is weighted by its numb
 of copies.  The measures of a text are then joined to the ids of its documents.
 
 The first tokenizer is a byte-level BPE, read from its JSON file; the second is a
-sentencepiece model.  Both see the text after one added space, and neither joins
-a space to the characters before it.  So a text is aligned word by word, and the
-alignment of a frequent word is looked up.
+sentencepiece model.  Both see the text after one added space.
 """
 
 from __future__ import annotations
@@ -15,8 +13,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections import Counter
-from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
@@ -32,8 +28,6 @@ from barwise.llm.blocks import TextBlock, annotate, stored
 
 #: How byte-level BPE cuts a text before merging.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_START = re.compile(r"(?<=\S)(?= \s*\S)")
-KNOWN_WORDS, LONGEST_KNOWN = 200_000, 64
 
 #: Pairs and texts that hold more than this part of all links or documents are joined by broadcast, so there are never more of them.
 FREQUENT = 1 / 250_000
@@ -47,15 +41,6 @@ FIELDS = [
 ]
 
 
-@dataclass
-class Aligned:
-    """Tokens of a piece of text: numbers of tokens, groups and links; groups as text; linked pairs."""
-
-    sizes: tuple[int, int, int, int]
-    groups: str
-    pairs: np.ndarray
-
-
 def byte_letters() -> dict[str, int]:
     """The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, others from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -88,52 +73,36 @@ class TokenAligner:
         ranks = read_byte_bpe(byte_bpe)
         self.first = tiktoken.Encoding("byte-bpe", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.first_bytes = {i: token for token, i in ranks.items()}
-        self.second_bytes = [piece_bytes(p) for p in pieces]
-        self.by_word = not any(re.search(r"\S\s", p.replace("▁", " ")) for p in pieces)
-        self.known: dict[str, Aligned | None] = {}
-
-    def align(self, text: str) -> Aligned | None:
-        """Alignment of a text that starts with the added space; None if the tokens don't give the text."""
-        a, b = self.first.encode_ordinary(text), self.second.encode(text[1:])
-        tokens = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if any(b"".join(t) != text.encode() for t in tokens):
-            return None
-        ends_a, ends_b = (np.cumsum([len(x) for x in t]) for t in tokens)
-        cuts = np.union1d(ends_a, ends_b)  # every stretch between two ends links one token of each side
-        links = np.array(a)[np.searchsorted(ends_a, cuts)] * len(self.second_bytes) + np.array(b)[np.searchsorted(ends_b, cuts)]
-        common = np.intersect1d(ends_a, ends_b)
-        stops = zip(*((np.searchsorted(ends, common) + 1).tolist() for ends in (ends_a, ends_b)), strict=True)
-        groups, i, j = [], 0, 0
-        for end_a, end_b in stops:
-            groups.append(f"{','.join(map(str, a[i:end_a]))}|{','.join(map(str, b[j:end_b]))}")
-            i, j = end_a, end_b
-        return Aligned((len(a), len(b), len(common), len(cuts)), ";".join(groups), links)
-
-    def align_word(self, word: str) -> Aligned | None:
-        """As `align`, looked up for short words; the store of known words is emptied when it is full."""
-        if len(word) > LONGEST_KNOWN:
-            return self.align(word)
-        if word not in self.known:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            self.known[word] = self.align(word)
-        return self.known[word]
-
-    def align_text(self, text: str) -> tuple[tuple[int, int, int, int], str, np.ndarray, np.ndarray]:
-        """Sizes, digest of the groups, linked pairs and how often each occurs."""
-        words = (WORD_START.split(" " + text) if self.by_word else [" " + text]) if text else []
-        counts = Counter(words)
-        found = {w: self.align_word(w) for w in counts}
-        if not words or None in found.values():
+        self.pieces = [piece_bytes(self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
+        self.first_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.first_lengths[list(ranks.values())] = [len(token) for token in ranks]
+        self.second_lengths = np.array([len(p) for p in self.pieces])
+        # Every id as text, followed by the sign between tokens of a group or the one that ends its side of the group.
+        self.written = [f"{i}{sign}" for signs, n in ((",|", len(self.first_lengths)), (",;", len(self.pieces))) for sign in signs for i in range(n)]
+
+    def align(self, text: str) -> tuple[tuple[int, int, int, int], str, np.ndarray, np.ndarray]:
+        """Numbers of tokens, groups and links, digest of the groups, linked pairs and how often each occurs."""
+        data = f" {text}".encode()
+        a, b = (self.first.encode_ordinary(f" {text}"), self.second.encode(text)) if text else ([], [])
+        if not a or self.first.decode_bytes(a) != data or b"".join([self.pieces[i] for i in b]) != data:
             return (0, 0, 0, 0), "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        sizes = tuple(sum(found[w].sizes[i] * n for w, n in counts.items()) for i in range(4))
-        digest = hashlib.sha256(";".join([found[w].groups for w in words]).encode()).hexdigest()
-        links = np.concatenate([found[w].pairs for w in counts])
-        pairs, place = np.unique(links, return_inverse=True)
-        times = np.repeat(np.array(list(counts.values())), [len(found[w].pairs) for w in counts])
-        return sizes, digest, pairs, np.bincount(place, times, len(pairs)).astype(np.int64)
+        a, b = np.array(a), np.array(b)
+        ends = np.zeros((2, len(data)), bool)  # the last byte of every token
+        ends[0, np.cumsum(self.first_lengths[a]) - 1] = ends[1, np.cumsum(self.second_lengths[b]) - 1] = True
+        cuts = ends[:, ends[0] | ends[1]]  # every stretch between two ends links one token of each side
+        place = np.cumsum(cuts, axis=1) - cuts
+        pairs, times = np.unique(a[place[0]] * len(self.pieces) + b[place[1]], return_counts=True)
+
+        both = cuts[0] & cuts[1]
+        group = np.cumsum(both) - both
+        group_a, group_b = group[cuts[0]], group[cuts[1]]
+        last_a, last_b = both[cuts[0]], both[cuts[1]]
+        written = np.empty(len(a) + len(b), np.int64)  # the first side of each group, then its second
+        sizes_a, sizes_b = np.cumsum(np.bincount(group_a)), np.cumsum(np.bincount(group_b))
+        written[np.arange(len(a)) + np.append(0, sizes_b)[group_a]] = a + len(self.first_lengths) * last_a
+        written[np.arange(len(b)) + sizes_a[group_b]] = b + len(self.pieces) * last_b + 2 * len(self.first_lengths)
+        groups = "".join([self.written[i] for i in written.tolist()])[:-1]
+        return (len(a), len(b), len(sizes_a), cuts.shape[1]), hashlib.sha256(groups.encode()).hexdigest(), pairs, times
 
 
 @lru_cache(maxsize=1)
@@ -148,7 +117,7 @@ def align_distinct_texts(texts: DataFrame, byte_bpe: bytes, piece_model: bytes)
 
     def compute(block: TextBlock):
         aligner = load_aligner(*files.value)
-        sizes, digests, pairs, times = zip(*map(aligner.align_text, block.strings()), strict=True)
+        sizes, digests, pairs, times = zip(*map(aligner.align, block.strings()), strict=True)
         offsets = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
         linked = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(times))], ["pair", "n"])
         return [*np.array(sizes, np.int64).T, list(digests), pa.ListArray.from_arrays(offsets, linked)]
