@@ -22,7 +22,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,16 +81,14 @@ def linked_nodes(nodes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all `node` values at most `MAX_BITS` bits apart, directly or through others."""
     choices = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(signed(mask)).alias("mask")) for i, mask in enumerate(BYTE_CHOICES)])
     keyed = nodes.select("node", F.explode(choices).alias("c")).select("node", F.xxhash64("c.i", F.col("node").bitwiseAND(F.col("c.mask"))).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b")).filter("n > 1")
-    shared = stored(shared, "shared-bytes")
-    two = shared.filter("n = 2").select("a", "b").filter(differing_bits(F.col("a"), F.col("b")) <= MAX_BITS)
-
-    members = stored(keyed.join(shared.filter("n > 2").select("key", "n"), "key"), "byte-groups")
+    # A group of up to CROWD nodes fits into the frame; in a larger one every frame holds more than CROWD.
+    nearby = Window.partitionBy("key").orderBy("node").rowsBetween(-CROWD, CROWD)
+    members = stored(keyed.withColumn("n", F.count("*").over(nearby)).filter("n > 1"), "byte-groups")
     few = members.filter(F.col("n") <= CROWD)
     a, b = few.select("key", F.col("node").alias("a")), few.select("key", F.col("node").alias("b"))
     compared = a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (differing_bits(F.col("a"), F.col("b")) <= MAX_BITS))
     crowded = members.filter(F.col("n") > CROWD).select("node").distinct()
-    return two.union(compared.select("a", "b")).union(halfway_links(crowded)).distinct()
+    return compared.select("a", "b").union(halfway_links(crowded)).distinct()
 
 
 def halfway_links(nodes: DataFrame) -> DataFrame:
