@@ -78,7 +78,7 @@ def volatility_profile_clusters(profile: DataFrame, k: int = 4, seed: int = 7) -
             Imputer(inputCols=cols, outputCols=imputed, strategy="median"),
             VectorAssembler(inputCols=imputed, outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(featuresCol="features", predictionCol="raw_cluster", k=k, seed=seed),
+            KMeans(featuresCol="features", predictionCol="raw_cluster", k=k, seed=seed, solver="row"),
         ]
     )
     model = pipeline.fit(data)

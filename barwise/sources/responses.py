@@ -63,13 +63,17 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     )
 
 
+def _results(doc: Column) -> Column:
+    return F.try_variant_get(doc, "$.results", "array<variant>")
+
+
 def bar_elements(responses: DataFrame) -> DataFrame:
     """One row per results element of every usable response, with its position.
 
     A body that is null, unparseable or no JSON object has no results, so the
     status is the only filter needed and each body is parsed once.
     """
-    results = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")
+    results = _results(F.try_parse_json("body"))
     return responses.where(F.col("http_status") == 200).select(
         "response_id", "ticker", "fetched_at", F.posexplode(results).alias("position", "element")
     )

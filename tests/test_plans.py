@@ -41,7 +41,8 @@ def test_fetch_window_reaches_the_scan(spark, sf001):
     tb = Tables(spark, sf001)
     day = tb.responses.where((F.col("fetched_at") >= F.lit("2025-02-18").cast("timestamp")))
     plan = _plan(read_bars(day, tb.universe, "2025-02-18", "2025-02-19"))
-    assert "PushedFilters: [IsNotNull(fetched_at), GreaterThanOrEqual(fetched_at" in plan
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line and "fetched_at" in line)
+    assert "IsNotNull(fetched_at)" in pushed and "GreaterThanOrEqual(fetched_at" in pushed
 
 
 def test_fetch_days_do_not_depend_on_the_session_time_zone(spark, sf001):
