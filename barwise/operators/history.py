@@ -73,16 +73,35 @@ def compact_history(history: DataFrame) -> DataFrame:
     The winner is chosen by `max_by` over a preference struct, which Spark
     computes as a partial aggregate before the shuffle.
     """
-    payload = F.struct(*[F.col(c) for c in HISTORY_COLUMNS])
-    key = bar_preference_key(leading=[F.col("upload_d")], trailing=[-F.col("rn")])
     return (
         history.where(F.col("ticker").isNotNull())
         .groupBy("ticker", "date")
-        .agg(F.max_by(payload, key).alias("row"))
+        .agg(F.max_by(_stored_row(), _newest_load()).alias("row"))
         .select(*[F.col(f"row.{c}").alias(c) for c in HISTORY_COLUMNS])
     )
 
 
+def _stored_row() -> Column:
+    return F.struct(*[F.col(c) for c in HISTORY_COLUMNS])
+
+
+def _newest_load() -> Column:
+    return bar_preference_key(leading=[F.col("upload_d")], trailing=[-F.col("rn")])
+
+
+def compact_as_of(history: DataFrame, as_of: str | dt.date | Column) -> DataFrame:
+    """(ticker, date, now, before): the winning row of each key today and as of an earlier load day.
+
+    `before` looks only at rows loaded by `as_of` (a NULL upload_d is the oldest)
+    and is NULL if there was none.  Both come from one pass over history.
+    """
+    known = F.col("upload_d").isNull() | (F.col("upload_d") <= _lit_date(as_of))
+    return history.where(F.col("ticker").isNotNull()).groupBy("ticker", "date").agg(
+        F.max_by(_stored_row(), _newest_load()).alias("now"),
+        F.max_by(_stored_row(), F.when(known, _newest_load())).alias("before"),
+    )
+
+
 def null_ticker_rows(history: DataFrame) -> DataFrame:
     """Quarantine: history rows without a ticker."""
     return history.where(F.col("ticker").isNull())

@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -57,6 +58,37 @@ def next_month_direction_model(forward: DataFrame, split: str | dt.date = DIRECT
     )
 
 
+def next_month_volatility(volatility: DataFrame, split: str | dt.date = DIRECTION_SPLIT) -> DataFrame:
+    """Forecast each ticker's volatility in the following month by linear regression on logarithms.
+
+    Features are this month's deviation, its means over the ticker's last three
+    months and over all months so far, and the mean of all tickers this month.
+    Trains on rows whose following month lies before `split` and scores every
+    row from `split` on.  Without any row to train on, no change is expected.
+    """
+    cut = F.lit(str(split)).cast("date")
+    by_month = Window.partitionBy("ticker").orderBy("month_date")
+    level = F.log(F.greatest(F.col("daily_return_stddev"), F.lit(1e-6)))
+    months = volatility.select("ticker", "month_date", F.col("daily_return_stddev").alias("current_stddev"), level.alias("level"))
+    following = F.lead(F.struct("month_date", "current_stddev", "level")).over(by_month)
+    rows = months.select(
+        "*",
+        F.avg("level").over(by_month.rowsBetween(-2, 0)).alias("recent"),
+        F.avg("level").over(by_month.rowsBetween(Window.unboundedPreceding, 0)).alias("usual"),
+        F.when(following["month_date"] == F.add_months("month_date", 1), following).alias("next"),
+    )
+    market = months.groupBy("month_date").agg(F.avg("level").alias("market"))
+    data = store_rows(rows.join(market, "month_date").where(F.col("level").isNotNull()), "volatility-features")
+    train = data.where((F.add_months("month_date", 1) < cut) & F.col("next").isNotNull()).withColumn("label", F.col("next.level"))
+    score = data.where(F.col("month_date") >= cut)
+    if train.isEmpty():
+        predicted = score.withColumn("prediction", F.col("level"))
+    else:
+        features = VectorAssembler(inputCols=["level", "recent", "usual", "market"], outputCol="features")
+        predicted = Pipeline(stages=[features, LinearRegression(regParam=1e-4)]).fit(train).transform(score)
+    return predicted.select("ticker", "month_date", "current_stddev", F.col("next.current_stddev").alias("next_stddev"), F.exp("prediction").alias("predicted_stddev"))
+
+
 PROFILE_FEATURES = ["high_vol_frequency", "avg_volatility", "volatility_of_volatility", "avg_monthly_return", "avg_sharpe_ratio", "avg_monthly_price_range"]
 
 

@@ -32,17 +32,21 @@ def _element(date_col: Column) -> Column:
     )
 
 
-def bars_of_day(bars: DataFrame, day: str | dt.date | Column) -> DataFrame:
-    """One bar per ticker on `day`, the preferred copy (volume, close, open, high, low)."""
+def preferred_bars(bars: DataFrame) -> DataFrame:
+    """One bar per (ticker, date), the preferred copy (volume, close, open, high, low)."""
     payload = F.struct("open", "close", "volume", "high", "low")
     return (
-        bars.where(F.col("date") == _lit_date(day))
-        .groupBy("ticker")
+        bars.groupBy("ticker", "date")
         .agg(F.max_by(payload, bar_preference_key()).alias("bar"))
-        .select("ticker", "bar.open", "bar.close", "bar.volume", "bar.high", "bar.low")
+        .select("ticker", "date", "bar.open", "bar.close", "bar.volume", "bar.high", "bar.low")
     )
 
 
+def bars_of_day(bars: DataFrame, day: str | dt.date | Column) -> DataFrame:
+    """One bar per ticker on `day`, the preferred copy."""
+    return preferred_bars(bars.where(F.col("date") == _lit_date(day))).drop("date")
+
+
 def roll_snapshot(previous: DataFrame, day_bars: DataFrame, day: str | dt.date | Column, keep: int = KEEP) -> DataFrame:
     """Roll every ticker's snapshot forward to `day`.
 
@@ -111,6 +115,42 @@ def roll_snapshot_through(
     )
 
 
+def daily_snapshots(
+    previous: DataFrame,
+    daily_bars: DataFrame,
+    first_day: str | dt.date | Column,
+    last_day: str | dt.date | Column,
+    keep: int = KEEP,
+) -> DataFrame:
+    """The snapshot of every day from `first_day` to `last_day`, as daily rolls give it.
+
+    `previous` is the snapshot before `first_day`; `daily_bars` holds at most one
+    bar per (ticker, date).  A ticker's snapshot changes only on days with a bar,
+    so one pass over its bars gives each state, which is then repeated with its
+    c_date moving on until the next bar.
+    """
+    first, last = _lit_date(first_day), _lit_date(last_day)
+    by_day = Window.partitionBy("ticker").orderBy("date")
+    bars = daily_bars.where(F.col("date").between(first, last)).select(
+        "ticker",
+        F.col("date").alias("since"),
+        F.reverse(F.collect_list(_element(F.col("date"))).over(by_day.rowsBetween(1 - keep, 0))).alias("newest"),
+        F.min("date").over(Window.partitionBy("ticker")).alias("first_bar"),
+    )
+    old = previous.select("ticker", F.col("price").alias("old_price"), F.col("start_date").alias("old_start"))
+    price = F.slice(F.concat("newest", F.coalesce("old_price", F.array().cast(previous.schema["price"].dataType))), 1, keep)
+    with_bar = bars.join(old, "ticker", "left").select(
+        "ticker", "since", F.col("since").alias("c_date"), F.coalesce("old_start", "first_bar").alias("start_date"), price.alias("price")
+    )
+    without = previous.select("ticker", first.alias("since"), F.date_add("c_date", 1).alias("c_date"), "start_date", "price")
+    states = without.withColumn("bar", F.lit(0)).unionByName(with_bar.withColumn("bar", F.lit(1)))
+    following = F.lead("since").over(Window.partitionBy("ticker").orderBy("since", "bar"))
+    spans = states.withColumn("until", F.coalesce(F.date_sub(following, 1), last)).where(F.col("until") >= F.col("since"))
+    return spans.withColumn("run_day", F.explode(F.sequence("since", "until"))).select(
+        "run_day", "ticker", F.date_add("c_date", F.datediff("run_day", "since")).alias("c_date"), "start_date", "price"
+    )
+
+
 def snapshot_violations(snapshot: DataFrame) -> DataFrame:
     """Rule violations of each snapshot row, one row per (ticker, rule).
 

@@ -26,12 +26,6 @@ READS: dict[str, tuple[str, ...]] = {
     "volatility_streaks": ("volatility_timeseries",),
     "top_volatile_per_month": ("volatility_ranks", "clean_tickers"),
     "monthly_base_metrics": ("clean_daily_panel",),
-    "volume_spikes": ("monthly_base_metrics",),
-    "forward_returns": ("volume_spikes", "monthly_base_metrics"),
-    "forward_returns_calendar": ("volume_spikes", "monthly_base_metrics"),
-    "volume_price_outcomes": ("forward_returns", "clean_tickers"),
-    "volume_return_correlation": ("forward_returns",),
-    "volume_price_outcomes_calendar": ("forward_returns_calendar", "clean_tickers"),
     "monthly_returns": ("clean_daily_panel",),
     "seasonal_patterns": ("monthly_returns", "clean_tickers"),
     "january_effect": ("seasonal_patterns",),

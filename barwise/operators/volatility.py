@@ -7,6 +7,7 @@ profile and a month-by-month series.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barwise.functions import band, flag, relative_change, safe_div, surrogate_key
+from barwise.operators.clean import clean_prices
+from barwise.operators.history import compact_as_of
 from barwise.operators.quantiles import exact_percentiles, join_null_safe, value_ranks
-from barwise.sources.store import fresh_dir
+from barwise.sources.store import fresh_dir, store_rows
 
 TRADING_DAYS_PER_YEAR = 252
 HIGH_PERCENTILE = 0.9
@@ -304,3 +307,28 @@ def approx_daily_return_quantiles(returns: DataFrame, dim: DataFrame) -> DataFra
     names = ["p05", "p50", "p95"]
     tails = exact_percentiles(grouped, keys, "daily_return", (0.05, 0.5, 0.95), names)
     return join_null_safe(counts, tails, keys, "left").select(*keys, "n_returns", *names)
+
+
+def restated_volatility(history: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Monthly volatility that loads after `as_of` changed, added or removed.
+
+    Compares the ranked months computed from the rows loaded by `as_of` with
+    those from all rows, for months that had ended by then.  A deviation that
+    differs by no more than one part in a billion counts as equal; a ticker whose
+    rank moved only because of others has no row.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    ended = history.where(F.col("date") < F.trunc(F.date_add(day, 1), "month"))
+    winners = store_rows(compact_as_of(ended, day), "winners-as-of")
+
+    def ranks(side: str, prefix: str) -> DataFrame:
+        months = ranks_from_panel(clean_prices(winners.where(F.col(side).isNotNull()).select(f"{side}.*")))
+        names = {"daily_return_stddev": "stddev", "volatility_rank": "rank", "volatility_category": "category"}
+        return months.select("ticker", "month_date", *[F.col(c).alias(f"{prefix}_{name}") for c, name in names.items()])
+
+    old, new = F.col("old_stddev"), F.col("new_stddev")
+    differs = F.abs(old - new) > 1e-9 * F.greatest(F.abs(old), F.abs(new))
+    both = ranks("before", "old").join(ranks("now", "new"), ["ticker", "month_date"], "full_outer")
+    return both.where(F.coalesce(differs, ~old.eqNullSafe(new))).select(
+        "ticker", "month_date", "old_stddev", "new_stddev", "old_rank", "new_rank", "old_category", "new_category"
+    )

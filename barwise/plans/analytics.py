@@ -71,6 +71,18 @@ def volatility_timeseries(spark: SparkSession, tables_dir: str, out_dir: str | N
     return publish_table(vo.volatility_timeseries(_ranks(tb), tb.dimension()), path)
 
 
+def restated_volatility(spark: SparkSession, tables_dir: str, as_of: str = "2024-08-04") -> DataFrame:
+    """Months whose volatility loads after `as_of` changed; the default is the eve of a vendor reload."""
+    return vo.restated_volatility(Tables(spark, tables_dir).history, as_of)
+
+
+def next_month_volatility_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of each ticker's volatility in the following month."""
+    from barwise.operators.learning import next_month_volatility
+
+    return next_month_volatility(monthly_volatility(spark, tables_dir))
+
+
 def sector_volatility_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vo.sector_volatility_summary(build_stock_volatility_profile(spark, tables_dir))
 

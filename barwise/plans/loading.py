@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.operators import history as hi
 from barwise.operators import monitoring as mon
@@ -12,7 +14,7 @@ from barwise.operators import snapshot as sn
 from barwise.plans import load as ld
 from barwise.plans.common import Tables, output_dir, publish_table
 from barwise.sources import responses as rs
-from barwise.sources.store import has_data_files, read_stored
+from barwise.sources.store import for_partitioned_write, has_data_files, read_stored, store_rows
 from barwise.sources.tables import HISTORY_COLUMNS, SNAPSHOT_SCHEMA
 
 # Defaults of the landed-response window and the daily schedule.
@@ -108,6 +110,30 @@ def daily_incremental_load(spark: SparkSession, tables_dir: str, run_date: str =
     return ld.read_history(spark, path)
 
 
+def successive_daily_loads(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: str | None = RESPONSE_WINDOW[0],
+    last_day: str = RESPONSE_WINDOW[1],
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Catch up on the daily loads of a range of days; returns history after the last.
+
+    The history stored under `out_dir` is continued.  The last day loaded is kept
+    there too: with `first_day` None, the range starts after it.
+    """
+    tb = Tables(spark, tables_dir)
+    out = output_dir(spark, out_dir, "successive-loads")
+    path, mark = _stored_history(spark, tb, out), f"{out}/last_day"
+    if first_day is None:
+        done = spark.read.parquet(mark).first()[0] if has_data_files(spark, mark) else None
+        first_day = str(done + dt.timedelta(days=1)) if done else RESPONSE_WINDOW[0]
+    if first_day <= last_day:
+        ld.successive_loads(spark, path, tb.responses, tb.universe, first_day, last_day, out)
+        spark.createDataFrame([(dt.date.fromisoformat(last_day),)], "last_day date").write.mode("overwrite").parquet(mark)
+    return ld.read_history(spark, path)
+
+
 def range_backfill_load(
     spark: SparkSession,
     tables_dir: str,
@@ -168,6 +194,43 @@ def rolling_price_snapshot(spark: SparkSession, tables_dir: str, day: str = SNAP
     return read_stored(spark, path, SNAPSHOT_SCHEMA).select("ticker", "c_date", "start_date", "price")
 
 
+def snapshot_history(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: str = SNAPSHOT_DAY,
+    last_day: str = RESPONSE_WINDOW[1],
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The seven-bar snapshot of every day of a range, stored by `run_day` beside earlier days.
+
+    Starts from the latest snapshot stored under `out_dir` before `first_day`, or
+    else from the raw snapshot table.
+    """
+    tb = Tables(spark, tables_dir)
+    path = f"{output_dir(spark, out_dir, 'snapshots')}/snapshot_history"
+    schema = T.StructType([T.StructField("run_day", T.DateType()), *SNAPSHOT_SCHEMA.fields])
+    first = F.lit(first_day).cast("date")
+    previous = tb.snapshot
+    if has_data_files(spark, path):
+        earlier = read_stored(spark, path, schema).where(F.col("run_day") < first)
+        latest = earlier.agg(F.max("run_day")).first()[0]
+        if latest is not None:
+            previous = store_rows(earlier.where(F.col("run_day") == F.lit(latest)).select(*SNAPSHOT_SCHEMA.names), "last-snapshot")
+    bars = rs.flatten_bar_responses(tb.responses).where(F.col("date").between(first, F.lit(last_day).cast("date")))
+    days = sn.daily_snapshots(previous, sn.preferred_bars(bars), first_day, last_day)
+    for_partitioned_write(days, ("run_day",)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(path)
+    return read_stored(spark, path, schema).where(F.col("run_day").between(first, F.lit(last_day).cast("date")))
+
+
+def split_adjusted_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History with one row per key on today's share basis, written as a table of its own."""
+    from barwise.operators.splits import adjust_for_splits
+    from barwise.plans.analytics import split_detection
+
+    adjusted = adjust_for_splits(hi.compact_history(Tables(spark, tables_dir).history), split_detection(spark, tables_dir))
+    return publish_table(adjusted, f"{output_dir(spark, out_dir, 'adjusted')}/split_adjusted_history")
+
+
 def model_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild and test the sixteen models from history and the company dimension."""
     from barwise.plans.build import build_models
