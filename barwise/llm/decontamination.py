@@ -1,12 +1,13 @@
-"""Benchmark decontamination: shared word pairs, then local alignment.
+"""Benchmark decontamination: shared rare word pairs, then local alignment.
 
 A copy that aligns well with a benchmark item keeps many of its pairs of
 neighbouring words, whichever words were changed.  A fixed-size bitmap of the
-pairs tells tasks which passages of the documents hold enough of them.  For each
-passage and item the shared pairs are counted, and where there are as many as an
-alignment with the wanted score needs, the two are aligned word by word
-(Smith-Waterman), which scores copies with changed, missing or added words.  The
-count never rules out an alignment that would reach the score.
+pairs tells tasks which passages of the documents hold enough of them.  A passage
+that shares as many as an alignment with the wanted score needs must share one of
+the item's rarest, so only these join passages to items.  Then all shared pairs
+are counted, and where there are enough, the two are aligned word by word
+(Smith-Waterman), which scores copies with changed, missing or added words.
+Neither step ever rules out an alignment that would reach the score.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +96,17 @@ def seeded_passages(docs: DataFrame, text: str, bits: np.ndarray, reach: int, fe
     return annotate(docs, text, [T.StructField("passages", T.ArrayType(PASSAGE))], cut, [c for c in docs.columns if c != text])
 
 
+def rare_seeds(seeds: DataFrame, seeded: DataFrame) -> DataFrame:
+    """(item_id, h): the pairs of each item of which every passage with `needed` of its pairs holds one.
+
+    They are the rarest among the passages: all others together are fewer than `needed`.
+    """
+    frequency = seeded.select(F.explode("seeds").alias("h")).groupBy("h").agg(F.count("*").alias("passages"))
+    commonest = Window.partitionBy("item_id").orderBy(F.desc("passages"), "h")
+    met = seeds.join(frequency, "h").withColumn("so_far", F.sum("count").over(commonest))
+    return met.filter("so_far >= needed").select("item_id", "h")
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Best local alignment: its score (equal words +1; changed, missing or added ones -1) and last passage word."""
     steps = np.arange(len(passage) + 1)
@@ -143,8 +155,10 @@ def find_leaks(
         return cut.select("key", "doc", F.explode("passages").alias("p")).select(*columns)
 
     seeded = stored(passages(own, "doc", "p.start", "p.seeds"), "seeded-passages")
-    shared = seeded.select("doc", "start", F.explode("seeds").alias("h")).join(seeds, "h").groupBy("doc", "start", "item_id", "needed").agg(F.sum("count").alias("n"))
-    pairs = stored(shared.filter("n >= needed").select("doc", "start", "item_id"), "passage-items")
+    met = seeded.select("doc", "start", F.explode("seeds").alias("h")).join(stored(rare_seeds(seeds, seeded), "rare-seeds"), "h")
+    counted = met.select("doc", "start", "item_id").distinct().join(seeded, ["doc", "start"]).join(items.select("item_id", "grams", "needed"), "item_id")
+    enough = F.size(F.filter("grams", lambda g: F.array_contains("seeds", g))) >= F.col("needed")
+    pairs = stored(counted.filter(enough).select("doc", "start", "item_id"), "passage-items")
     texts = own.join(pairs.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
     sides = passages(texts, "key", "doc", "p.start", "p.words", words_too=True).join(pairs, ["doc", "start"]).join(items.select("item_id", "item_words", "least"), "item_id")
     schema = T.StructType([sides.schema["key"], sides.schema["item_id"], sides.schema["least"], T.StructField("score", T.DoubleType()), T.StructField("end_word", T.LongType())])
