@@ -14,6 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.llm.blocks import stored
+
+#: Up to so many rejected hosts are sent to all tasks (about a megabyte of names).
+BROADCAST_HOSTS = 10_000
 SPACES = r"[ \t-\r]+"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -101,11 +105,15 @@ def judge_documents(measured: DataFrame, host: str = "source", max_rate: float =
     """Add `base_failed` and `kept` to measured documents.
 
     `kept` is false for a base failure and for every document of a host whose
-    shrunk failure rate is above `max_rate`.  Only rejected hosts take part in
-    the join, so a host with a large share of all documents is not gathered.
-    `measured` is read twice and should be a stored table.
+    shrunk failure rate is above `max_rate`.  Rejected hosts are counted and sent
+    to all tasks, so the documents of a large host stay where they are; only above
+    `BROADCAST_HOSTS` are documents shuffled by host.  `measured` is read twice and
+    should be a stored table.
     """
     rejected = host_rates(measured, host).filter(F.col("failure_rate") > max_rate).select(F.col(host).alias("__host"), F.lit(True).alias("__bad"))
+    rejected = stored(rejected, "rejected-hosts")
+    if rejected.count() <= BROADCAST_HOSTS:
+        rejected = F.broadcast(rejected)
     return (
         measured.join(rejected, F.col(host) == F.col("__host"), "left")
         .withColumn("base_failed", base_failure())
