@@ -12,7 +12,7 @@ short.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,8 @@ from barwise.operators import volatility as vo
 from barwise.operators import volume as vl
 from barwise.operators.clean import clean_prices, clean_tickers
 from barwise.operators.history import compact_history
-from barwise.operators.quality import MODEL_RULES, RESULT_SCHEMA, rule_counts
+from barwise.operators.quality import MODEL_RULES, RESULT_SCHEMA, Rule, rule_counts
+from barwise.plans.published import publish_model
 from barwise.sources.store import fresh_dir, remove_own_dir
 
 log = logging.getLogger(__name__)
@@ -53,16 +54,27 @@ MODELS: list[tuple[str, tuple[str, ...], Callable[[Inputs], DataFrame]]] = [
 REPORT_SCHEMA = "model string, rule string, column_name string, failures bigint, passed boolean, held_back boolean"
 
 
-def build_models(spark: SparkSession, history: DataFrame, details: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Build, test and publish all models under `out_dir`.
+SUMMARY_SCHEMA = "model string, rows_written bigint, failed_rules bigint, held_back boolean"
 
-    Returns (rows per model, rule results).  The rule results are also
+
+def build_models(
+    spark: SparkSession,
+    history: DataFrame,
+    details: DataFrame,
+    out_dir: str,
+    rules: Mapping[str, Sequence[Rule]] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Build, test and publish all models under `out_dir`, stored by period.
+
+    `rules` are the data tests of each model, by default the declared ones.
+    Returns (one row per model, rule results).  The rule results are also
     published as `<out_dir>/quality_report`.
     """
+    rules = MODEL_RULES if rules is None else rules
     build_dir = fresh_dir(spark, "model-build")
     tables: Inputs = {"history": history, "details": details}
     ok = {"history": True, "details": True}
-    counts: list[tuple[str, int]] = []
+    summary: list[tuple] = []
     report: list[tuple] = []
     try:
         for name, reads, compute in MODELS:
@@ -71,21 +83,20 @@ def build_models(spark: SparkSession, history: DataFrame, details: DataFrame, ou
             df.write.mode("overwrite").parquet(path)
             built = spark.read.schema(df.schema).parquet(path)
             tables[name] = built
-            n, results = rule_counts(spark, built, MODEL_RULES.get(name, []))
+            n, results = rule_counts(spark, built, rules.get(name, []))
             failed = sum(1 for _, _, f in results if f)
             inputs_ok = all(ok.get(r, False) for r in reads)
             ok[name] = failed == 0 and inputs_ok
-            counts.append((name, n))
+            summary.append((name, n, failed, not ok[name]))
             report += [(name, kind, col, f, f == 0, not ok[name]) for kind, col, f in results]
             if ok[name]:
-                built.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+                publish_model(built, f"{out_dir}/{name}", n)
             else:
                 log.warning("holding back %s: %d rules failed, inputs ok: %s", name, failed, inputs_ok)
         spark.createDataFrame(report, REPORT_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/quality_report")
     finally:
         remove_own_dir(spark, build_dir)
-    summary = spark.createDataFrame(counts, "model string, rows_written bigint")
-    return summary, spark.read.parquet(f"{out_dir}/quality_report")
+    return spark.createDataFrame(summary, SUMMARY_SCHEMA), spark.read.parquet(f"{out_dir}/quality_report")
 
 
 def quality_report(spark: SparkSession, history: DataFrame, details: DataFrame) -> DataFrame:

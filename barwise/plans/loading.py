@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from barwise.operators import history as hi
 from barwise.operators import monitoring as mon
 from barwise.operators import snapshot as sn
+from barwise.operators.quality import MODEL_RULES, Rule
 from barwise.plans import load as ld
 from barwise.plans.common import Tables, output_dir, publish_table
 from barwise.sources import responses as rs
@@ -237,9 +238,46 @@ def model_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
     tb = Tables(spark, tables_dir)
     summary, _ = build_models(spark, tb.history, tb.details, output_dir(spark, out_dir, "models"))
+    return summary.select("model", "rows_written")
+
+
+# Added by default to the declared data tests; a ticker's first month has no earlier volume, so it fails.
+ADDED_RULE = ("volume_spikes", Rule("not_null", "volume_ratio_to_6m_avg"))
+
+
+def model_build_held_back(
+    spark: SparkSession, tables_dir: str, added_rule: tuple[str, Rule] = ADDED_RULE, out_dir: str | None = None
+) -> DataFrame:
+    """The full rebuild with one more data test: models that fail, and all built on them, are held back.
+
+    A held-back model is built and counted, but its published table stays as it was.
+    """
+    from barwise.plans.build import build_models
+
+    tb = Tables(spark, tables_dir)
+    model, rule = added_rule
+    rules = MODEL_RULES | {model: [*MODEL_RULES.get(model, []), rule]}
+    summary, _ = build_models(spark, tb.history, tb.details, output_dir(spark, out_dir, "models"), rules)
     return summary
 
 
+def incremental_model_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill history with the defaults, then update the published tables only where that changed them.
+
+    Tables not yet published under `out_dir` are first built from history as it was.
+    """
+    from barwise.plans.build import build_models
+    from barwise.plans.refresh import refresh_models
+
+    tb = Tables(spark, tables_dir)
+    out = output_dir(spark, out_dir, "refresh")
+    path, models = _stored_history(spark, tb, out), f"{out}/models"
+    if not has_data_files(spark, f"{models}/quality_report"):
+        build_models(spark, ld.read_history(spark, path), tb.details, models, rules={})
+    loaded = ld.backfill(spark, path, tb.responses, tb.universe, *BACKFILL_RANGE, BACKFILL_LOAD_DATE, out)
+    return refresh_models(spark, path, tb.details, models, loaded["months_rewritten"])
+
+
 def daily_run(spark: SparkSession, tables_dir: str, run_date: str = DAILY_RUN_DATE, out_dir: str | None = None) -> DataFrame:
     """The whole daily job: load the day's responses, then rebuild and test the models.
 
@@ -252,7 +290,7 @@ def daily_run(spark: SparkSession, tables_dir: str, run_date: str = DAILY_RUN_DA
     path = _stored_history(spark, tb, out)
     ld.incremental_load(spark, path, tb.responses, tb.universe, run_date, out)
     summary, _ = build_models(spark, ld.read_history(spark, path), tb.details, f"{out}/models")
-    return summary
+    return summary.select("model", "rows_written")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
