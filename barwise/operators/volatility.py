@@ -295,6 +295,35 @@ def top_volatile_per_month(ranks: DataFrame, dim: DataFrame, k: int = 10) -> Dat
     )
 
 
+def volatile_group_overlap(ranks: DataFrame, high: float = HIGH_PERCENTILE) -> DataFrame:
+    """For every two ranked months: how many tickers their top volatility groups hold and share.
+
+    Each ticker pairs only its own months in the group, so the work per ticker is
+    bounded by the calendar.  `retained_share` is NULL for a month without a group.
+    """
+    ranked = store_rows(ranks.select("ticker", "month_date", "volatility_percentile"), "ranked-months")
+    in_group = F.col("volatility_percentile") >= high
+    later = F.col("later_month") > F.col("month_date")
+    own_months = ranked.where(in_group).groupBy("ticker").agg(F.collect_set("month_date").alias("months"))
+    shared = (
+        own_months.select("months", F.explode("months").alias("month_date"))
+        .select("month_date", F.explode("months").alias("later_month"))
+        .where(later).groupBy("month_date", "later_month").agg(F.count("*").alias("shared"))
+    )
+    sizes = ranked.groupBy("month_date").agg(F.count_if(in_group).alias("tickers"))
+    pairs = (  # one row per calendar month, so all of them fit in one array
+        sizes.agg(F.collect_list(F.struct("month_date", "tickers")).alias("months"))
+        .select("months", F.inline("months"))
+        .select("month_date", "tickers", F.inline("months").alias("later_month", "later_tickers"))
+        .where(later)
+    )
+    out = pairs.join(shared, ["month_date", "later_month"], "left").withColumn("shared", F.coalesce("shared", F.lit(0)))
+    return out.select(
+        "month_date", "later_month", "tickers", "later_tickers", "shared",
+        F.try_divide("shared", "tickers").alias("retained_share"),
+    )
+
+
 def approx_daily_return_quantiles(returns: DataFrame, dim: DataFrame) -> DataFrame:
     """5th, 50th and 95th percentiles of daily returns per sector and month.
 

@@ -97,6 +97,11 @@ def top_volatile_per_month(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return vo.top_volatile_per_month(_ranks(tb), tb.dimension(), k)
 
 
+def volatile_group_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tickers the top volatility deciles of any two months share."""
+    return vo.volatile_group_overlap(_ranks(Tables(spark, tables_dir)))
+
+
 def approx_daily_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     tb = Tables(spark, tables_dir)
     return vo.approx_daily_return_quantiles(vo.daily_returns(tb.panel()), tb.dimension())
