@@ -1,17 +1,19 @@
 """Data tests: generic checks and the declared rules of every model.
 
 A check returns the violating rows (or values), so an empty result passes.
-`run_rules` evaluates many rules of one table in as few passes as possible:
-all not-null, accepted-value and range rules share one aggregate, each
-unique rule is one grouped count, and type rules read only the schema.
+Many rules of one table are evaluated in as few passes as possible: all
+not-null, accepted-value and range rules share one aggregate, each unique rule
+is one grouped count, and type rules read only the schema.  `write_tested`
+takes the shared aggregate while the table is written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,16 +156,14 @@ MODEL_RULES: dict[str, list[Rule]] = {
 RESULT_SCHEMA = "model string, rule string, column_name string, failures bigint, passed boolean"
 
 
-def rule_counts(spark: SparkSession, df: DataFrame, rules: Sequence[Rule]) -> tuple[int, list[tuple[str, str, int]]]:
-    """Row count and failure count of every rule, computed in one Spark job.
+def _scan_rules(rules: Sequence[Rule]) -> list[Rule]:
+    return [r for r in rules if r.kind in ("not_null", "accepted_values", "between")]
 
-    Not-null, accepted-value and range rules share one aggregate with the row
-    count; each unique rule adds one grouped count; type rules read only the
-    schema.  Returns (rows, [(rule, column, failures), ...]) in rule order.
-    """
-    scan_rules = [r for r in rules if r.kind in ("not_null", "accepted_values", "between")]
-    aggs = [F.count("*").alias("rows")]
-    for i, r in enumerate(scan_rules):
+
+def scan_counts(rules: Sequence[Rule]) -> list[Column]:
+    """Aggregates over one pass of a table: its `rows`, and the failures of each rule on single values."""
+    counts = [F.count("*").alias("rows")]
+    for i, r in enumerate(_scan_rules(rules)):
         c = F.col(r.column)
         if r.kind == "not_null":
             bad = c.isNull()
@@ -171,30 +171,49 @@ def rule_counts(spark: SparkSession, df: DataFrame, rules: Sequence[Rule]) -> tu
             bad = c.isNotNull() & ~c.isin(*r.values)
         else:
             bad = _outside(c, F.lit(r.lo), F.lit(r.hi))
-        aggs.append(F.count_if(bad).alias(f"r{i}"))
-    stacked = ", ".join(["'_rows', '', rows"] + [f"'{r.kind}', '{r.column}', r{i}" for i, r in enumerate(scan_rules)])
-    parts = [df.agg(*aggs).selectExpr(f"stack({len(scan_rules) + 1}, {stacked}) AS (rule, column_name, failures)")]
-    for r in rules:
-        if r.kind == "unique":
-            dup = check_unique(df, r.column).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))
-            parts.append(dup.select(F.lit("unique").alias("rule"), F.lit(r.column).alias("column_name"), "failures"))
-    combined = parts[0]
-    for p in parts[1:]:
-        combined = combined.unionByName(p)
-    found = {(row.rule, row.column_name): int(row.failures) for row in combined.collect()}
-    rows = found.pop(("_rows", ""))
+        counts.append(F.count_if(bad).alias(f"r{i}"))
+    return counts
+
+
+def _repeated_values(df: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
+    """Rows with a repeated value, per column with a unique rule; one job that reads only these columns."""
+    columns = [r.column for r in rules if r.kind == "unique"]
+    if not columns:
+        return {}
+    parts = [
+        check_unique(df, c).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")).withColumn("column_name", F.lit(c))
+        for c in columns
+    ]
+    return {r["column_name"]: int(r["failures"]) for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
+def _results(df: DataFrame, rules: Sequence[Rule], counts: Mapping[str, int]) -> tuple[int, list[tuple[str, str, int]]]:
+    failures = {(r.kind, r.column): int(counts[f"r{i}"]) for i, r in enumerate(_scan_rules(rules))}
+    failures |= {("unique", c): n for c, n in _repeated_values(df, rules).items()}
     actual = {f.name: type_name(f.dataType) for f in df.schema.fields}
-    results = []
-    for r in rules:
-        if r.kind == "column_type":
-            results.append((r.kind, r.column, 0 if actual.get(r.column) == r.type_ else 1))
-        else:
-            results.append((r.kind, r.column, found[(r.kind, r.column)]))
-    return rows, results
+    failures |= {(r.kind, r.column): int(actual.get(r.column) != r.type_) for r in rules if r.kind == "column_type"}
+    return int(counts["rows"]), [(r.kind, r.column, failures[r.kind, r.column]) for r in rules]
+
+
+def rule_counts(df: DataFrame, rules: Sequence[Rule]) -> tuple[int, list[tuple[str, str, int]]]:
+    """Row count of a table and [(rule, column, failures), ...] in rule order."""
+    return _results(df, rules, df.agg(*scan_counts(rules)).first().asDict())
+
+
+def write_tested(df: DataFrame, path: str, rules: Sequence[Rule]) -> tuple[DataFrame, int, list[tuple[str, str, int]]]:
+    """Write a table and test it; returns the stored table with the results of `rule_counts`.
+
+    Failures of single values are counted while the rows are written.  Only the
+    columns that must be unique are read again.
+    """
+    written = Observation()
+    df.observe(written, *scan_counts(rules)).write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored, *_results(stored, rules, written.get)
 
 
 def run_rules(spark: SparkSession, model: str, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Evaluate rules on one table; one row per rule with its failure count."""
-    _, results = rule_counts(spark, df, rules)
+    _, results = rule_counts(df, rules)
     rows = [(model, kind, column, failures, failures == 0) for kind, column, failures in results]
     return spark.createDataFrame(rows, RESULT_SCHEMA)

@@ -1,7 +1,7 @@
 """Full rebuild of the sixteen analysis tables, with their data tests.
 
-Models are built in dependency order.  Each is written to this run's build
-folder, tested there with its declared rules, and published to
+Models are built in dependency order.  Each is tested with its declared rules
+while it is written to this run's build folder, and published to
 `<out_dir>/<model>` (replacing the previous build) only when its rules pass
 and every model it reads was published.  A model that is held back leaves
 the previous published version in place.  Later models read their inputs
@@ -22,7 +22,7 @@ from barwise.operators import volatility as vo
 from barwise.operators import volume as vl
 from barwise.operators.clean import clean_prices, clean_tickers
 from barwise.operators.history import compact_history
-from barwise.operators.quality import MODEL_RULES, RESULT_SCHEMA, Rule, rule_counts
+from barwise.operators.quality import MODEL_RULES, RESULT_SCHEMA, Rule, write_tested
 from barwise.plans.published import publish_model
 from barwise.sources.store import fresh_dir, remove_own_dir
 
@@ -78,12 +78,8 @@ def build_models(
     report: list[tuple] = []
     try:
         for name, reads, compute in MODELS:
-            path = f"{build_dir}/{name}"
-            df = compute(tables)
-            df.write.mode("overwrite").parquet(path)
-            built = spark.read.schema(df.schema).parquet(path)
+            built, n, results = write_tested(compute(tables), f"{build_dir}/{name}", rules.get(name, []))
             tables[name] = built
-            n, results = rule_counts(spark, built, rules.get(name, []))
             failed = sum(1 for _, _, f in results if f)
             inputs_ok = all(ok.get(r, False) for r in reads)
             ok[name] = failed == 0 and inputs_ok
@@ -104,8 +100,7 @@ def quality_report(spark: SparkSession, history: DataFrame, details: DataFrame)
 
     One row per rule: model, rule, column_name, failures, passed, and
     held_back, which is true when the model's rules or any of its inputs
-    failed.  Models are written once to the work folder, so each is computed
-    once and its rules read it back.
+    failed.  Models are written once to the work folder and tested on the way.
     """
     build_dir = fresh_dir(spark, "quality-build")
     tables: Inputs = {"history": history, "details": details}
@@ -116,11 +111,7 @@ def quality_report(spark: SparkSession, history: DataFrame, details: DataFrame)
         for name, reads, compute in MODELS:
             if not MODEL_RULES.get(name) and name not in read_by_others:
                 continue  # no rules and no readers: nothing to test or hold back
-            path = f"{build_dir}/{name}"
-            df = compute(tables)
-            df.write.mode("overwrite").parquet(path)
-            tables[name] = spark.read.schema(df.schema).parquet(path)
-            _, results = rule_counts(spark, tables[name], MODEL_RULES.get(name, []))
+            tables[name], _, results = write_tested(compute(tables), f"{build_dir}/{name}", MODEL_RULES.get(name, []))
             ok[name] = all(f == 0 for _, _, f in results) and all(ok.get(r, False) for r in reads)
             report += [(name, kind, col, f, f == 0, not ok[name]) for kind, col, f in results]
     finally:
