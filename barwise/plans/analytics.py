@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import monthly as mo
 from barwise.operators import seasonality as se
+from barwise.operators import spike_evidence as ev
+from barwise.operators import tail_risk as tr
 from barwise.operators import volatility as vo
 from barwise.operators import volume as vl
 from barwise.operators.clean import clean_prices as _clean_prices
 from barwise.operators.history import compact_history
+from barwise.operators.market import market_exposure as exposure
+from barwise.operators.splits import adjust_for_splits
 from barwise.plans.common import Tables, output_dir, publish_table
+from barwise.plans.tail_risk import renew_summaries
 
 
 # Staging -----------------------------------------------------------------
@@ -107,6 +112,24 @@ def approx_daily_return_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return vo.approx_daily_return_quantiles(vo.daily_returns(tb.panel()), tb.dimension())
 
 
+def rolling_tail_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Percentiles of each sector's daily returns over twelve months, from summaries kept under `out_dir`."""
+    tb = Tables(spark, tables_dir)
+    summaries, _ = renew_summaries(spark, tb.history, tb.dimension(), output_dir(spark, out_dir, "tail-risk"))
+    return tr.rolling_tail_risk(summaries)
+
+
+def _adjusted_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean daily panel on today's share basis."""
+    bars = compact_history(Tables(spark, tables_dir).history)
+    return _clean_prices(adjust_for_splits(bars, split_detection(spark, tables_dir)))
+
+
+def market_exposure(spark: SparkSession, tables_dir: str, benchmark: str = "ZXQM") -> DataFrame:
+    """Each stock's yearly volatility, split into the benchmark's part and its own."""
+    return exposure(_adjusted_panel(spark, tables_dir), benchmark)
+
+
 # Volume spikes -------------------------------------------------------------
 
 def monthly_base_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,6 +168,17 @@ def volume_return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
     return vl.volume_return_correlation(_forward(Tables(spark, tables_dir), "shifted"))
 
 
+def spike_outcome_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether returns after volume spikes differ from other months' by more than chance."""
+    return ev.spike_outcome_confidence(_forward(Tables(spark, tables_dir), "calendar"))
+
+
+def spike_strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value of holding each month the stocks whose volume had just spiked, against holding all."""
+    spikes = vl.volume_spikes(mo.monthly_base_metrics(_adjusted_panel(spark, tables_dir)))
+    return ev.spike_strategy_backtest(vl.forward_returns(spikes, "calendar"))
+
+
 # Seasonality ---------------------------------------------------------------
 
 def monthly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
