@@ -7,6 +7,8 @@ under `out_dir` so that a later run resumes where this one stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from barwise.sources.responses import flatten_bar_responses
 from barwise.sources.store import has_data_files, is_folder, read_stored
 from barwise.sources.tables import BAR_RESPONSES, SNAPSHOT_SCHEMA
 from barwise.streaming import ingest as si
+from barwise.streaming.alerts import ALERT_SCHEMA, VolumeAlerts
 
 STREAM_END = "2025-02-26"
-
+SNAPSHOT_DAY = "2025-01-30"
 
 FILES_PER_BATCH = 100
 
@@ -95,13 +98,28 @@ def streaming_latest_close(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def streaming_rolling_snapshot(spark: SparkSession, tables_dir: str, end: str = STREAM_END, out_dir: str | None = None) -> DataFrame:
-    """The seven-bar snapshot rolled forward through `end` from the response stream."""
+    """The seven-bar snapshot rolled forward through `end` from the response stream.
+
+    Without an earlier snapshot, every ticker starts with its first bar.
+    """
     tb = Tables(spark, tables_dir)
     out = output_dir(spark, out_dir, "stream-snapshot")
     previous = tb.snapshot
     first, start = previous.agg(F.date_add(F.min("c_date"), 1), F.date_add(F.max("c_date"), 1)).first()
+    if start is None:
+        first = start = dt.date.min
     handler = si.SnapshotRoller(spark, previous, f"{out}/winners", f"{out}/rolling_history", start, end, first)
     si.run_available(_responses(spark, tables_dir).writeStream.foreachBatch(handler), f"{out}/checkpoint")
     if not has_data_files(spark, handler.snapshot_path):
         return previous
     return read_stored(spark, handler.snapshot_path, SNAPSHOT_SCHEMA)
+
+
+def streaming_volume_alerts(
+    spark: SparkSession, tables_dir: str, snapshot_day: str = SNAPSHOT_DAY, out_dir: str | None = None
+) -> DataFrame:
+    """Streamed bars with at least twice the mean volume of the ticker's seven bars before."""
+    out = output_dir(spark, out_dir, "stream-alerts")
+    handler = VolumeAlerts(spark, Tables(spark, tables_dir).snapshot, snapshot_day, f"{out}/winners", f"{out}/alerts")
+    si.run_available(_responses(spark, tables_dir).writeStream.foreachBatch(handler), f"{out}/checkpoint")
+    return read_stored(spark, handler.alerts_path, ALERT_SCHEMA).drop(si.PARTITION)
