@@ -9,14 +9,16 @@ comparing all of them:
 * a block that shares `need` of a template's n tokens must hold one of its
   n - need + 1 rarest (prefix filter), so only these are looked up;
 * texts with fewer than `need` words are skipped (length filter);
-* a lookup by the token at place i can only share n - i tokens, so a token
-  beyond the prefix never opens a block (positional filter).
+* the template's words up to each position of the text are counted once; a block
+  between whose ends stand fewer than `need` of them is dropped before its words
+  are compared (positional filter).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.llm.blocks import LOWER, NOT_ALNUM, TextBlock, annotate, find_words, hash_phrase, hash_words
+from barwise.llm.license_texts import LICENSE_TEXTS
+
+
+def paragraphs(label: str, text: str) -> list[tuple[str, str]]:
+    """A template for each paragraph of a license text, so that a text quoting only some of them is found."""
+    words = (re.findall("[0-9a-z\x80-\U0010ffff]+", p.lower()) for p in text.split("\n\n"))
+    return [(label, " ".join(w)) for w in words if w]
+
 
 #: (label, template words); several templates may share a label.
 TEMPLATES = (
@@ -38,8 +48,11 @@ TEMPLATES = (
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("all-rights-reserved", "copyright all rights reserved"),
+    *(template for label, text in LICENSE_TEXTS.items() for template in paragraphs(label, text)),
 )
 
+BLOCKS_AT_ONCE = 4096
+
 MATCH = T.StructType(
     [
         T.StructField("template", T.IntegerType()),
@@ -91,36 +104,34 @@ def order_templates(docs: DataFrame, templates: Sequence[tuple[str, str]], conta
 def matching_blocks(template: Template, hashes: np.ndarray, hits: np.ndarray) -> list[tuple[int, float, bool]]:
     """(start, containment, exact) of the blocks of one text opened by prefix tokens at `hits`.
 
-    Of overlapping inexact blocks only the best is returned; exact ones all are.
+    All exact blocks are returned.  An inexact one is left out if it overlaps an
+    exact one; of overlapping inexact ones the better replaces the earlier.
     """
     length, count = len(template.words), len(hashes)
-    opened = np.unique(np.concatenate([np.arange(max(0, h - length + 1), h + 1) for h in hits]))
-    if len(opened) > 64 * length:  # many blocks in one text: in parts, to bound memory
-        cuts = range(0, len(opened), 64 * length)
-        return [m for c in cuts for m in _score(template, hashes, opened[c : c + 64 * length], count)]
-    return _score(template, hashes, opened, count)
-
-
-def _score(template: Template, hashes: np.ndarray, opened: np.ndarray, count: int) -> list[tuple[int, float, bool]]:
-    length = len(template.words)
-    at = opened[:, None] + np.arange(length)
-    blocks = np.where(at < count, hashes[np.minimum(at, count - 1)], np.uint64(0))
-    shared = sum((blocks == t).any(axis=1).astype(np.int64) for t in template.tokens)
+    before = np.concatenate([[0], np.cumsum(np.isin(hashes, template.tokens))])
+    # Block starts up to `length` - 1 words ahead of a hit, marked by where they begin and end.
+    edges = np.bincount(np.maximum(hits - length + 1, 0), minlength=count + 1) - np.bincount(hits + 1, minlength=count + 1)
+    starts = np.flatnonzero(np.cumsum(edges[:count]))
+    starts = starts[before[np.minimum(starts + length, count)] - before[starts] >= template.need]
+    found: list[tuple[int, float, bool]] = []
+    for part in range(0, len(starts), BLOCKS_AT_ONCE):  # bounds memory in long texts
+        for start, score, exact in _good_blocks(template, hashes, starts[part : part + BLOCKS_AT_ONCE]):
+            overlaps = bool(found) and start < found[-1][0] + length
+            if overlaps and not found[-1][2] and (exact or score > found[-1][1]):
+                found[-1] = (start, score, exact)
+            elif exact or not overlaps:
+                found.append((start, score, exact))
+    return found
+
+
+def _good_blocks(template: Template, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, float, bool]]:
+    at = starts[:, None] + np.arange(len(template.words))
+    inside = at < len(hashes)
+    blocks = hashes[np.minimum(at, len(hashes) - 1)]
+    shared = sum(((blocks == t) & inside).any(axis=1).astype(np.int64) for t in template.tokens)
     good = np.flatnonzero(shared >= template.need)
-    exact = (blocks[good] == template.words).all(axis=1)
-    out, last = [], None
-    for start, score, same in zip(opened[good].tolist(), (shared[good] / len(template.tokens)).tolist(), exact.tolist(), strict=True):
-        if same:
-            if out and not out[-1][2] and out[-1][0] > start - length:
-                out.pop()  # the same place, seen a few words early
-            out.append((start, score, True))
-            last = start
-        elif last is None or start >= last + length:
-            out.append((start, score, False))
-            last = start
-        elif not out[-1][2] and score > out[-1][1]:
-            out[-1] = (start, score, False)
-    return out
+    exact = ((blocks[good] == template.words) & inside[good]).all(axis=1)
+    return zip(starts[good].tolist(), (shared[good] / len(template.tokens)).tolist(), exact.tolist(), strict=True)
 
 
 def find_licenses(
