@@ -99,11 +99,16 @@ def volatility_profile_clusters(profile: DataFrame, k: int = 4, seed: int = 7) -
     top-decile frequency, and the ticker's distance to its cluster centre.
     Clusters are numbered by mean top-decile frequency, highest first, so the
     most persistently volatile group is cluster 0.  With fewer distinct profiles
-    than `k` there are fewer clusters.
+    than `k` there are fewer clusters, and none without profiles.
     """
     cols = PROFILE_FEATURES
     features = profile.select("ticker", "sector", "industry", *[F.col(c).cast("double").alias(c) for c in cols])
     data = store_rows(features, "profile-features")
+    if data.isEmpty():
+        return data.select(
+            "ticker", "sector", "industry", F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("cluster_size"),
+            F.lit(0.0).alias("cluster_high_vol_frequency"), *cols, F.lit(0.0).alias("distance"),
+        )
     imputed = [f"{c}_i" for c in cols]
     pipeline = Pipeline(
         stages=[

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.clean import clean_prices
+from barwise.operators.learning import PROFILE_FEATURES, volatility_profile_clusters
 from barwise.operators.splits import first_loaded_bars, reloaded_bars, split_candidates, split_detection
 from barwise.plans import analytics
 from barwise.sources.tables import HISTORY_SCHEMA
@@ -39,6 +41,16 @@ def test_clusters_cover_every_profiled_ticker(spark, sf001):
     assert top >= overall
 
 
+@pytest.mark.parametrize("tickers", [0, 1, 2])
+def test_fewer_profiles_than_clusters(spark, tickers):
+    rows = [(f"T{i}", "Energy", "Oil", *[i + 0.5] * len(PROFILE_FEATURES)) for i in range(tickers)]
+    columns = ", ".join(f"{c} double" for c in PROFILE_FEATURES)
+    profile = spark.createDataFrame(rows, f"ticker string, sector string, industry string, {columns}")
+    clusters = volatility_profile_clusters(profile)
+    assert clusters.schema["cluster"].dataType.simpleString() == "int"
+    assert sorted(r["cluster"] for r in clusters.collect()) == list(range(tickers))
+
+
 def _panel(spark, closes, start=dt.date(2024, 3, 1)):
     rows, d = [], start
     for c in closes:
