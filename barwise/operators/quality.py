@@ -180,11 +180,17 @@ def _repeated_values(df: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
     columns = [r.column for r in rules if r.kind == "unique"]
     if not columns:
         return {}
-    parts = [
-        check_unique(df, c).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")).withColumn("column_name", F.lit(c))
+    # Values are long and their hashes short: only a column in which a hash repeats is compared by value.
+    hashes = [
+        df.where(F.col(c).isNotNull()).groupBy(F.xxhash64(F.col(c).cast("string")).alias("h")).count().where("count > 1")
+        .agg(F.count("*").alias("repeated")).withColumn("column_name", F.lit(c))
         for c in columns
     ]
-    return {r["column_name"]: int(r["failures"]) for r in reduce(DataFrame.unionByName, parts).collect()}
+    suspects = {r["column_name"] for r in reduce(DataFrame.unionByName, hashes).collect() if r["repeated"]}
+    failures = dict.fromkeys(columns, 0)
+    for c in suspects:
+        failures[c] = int(check_unique(df, c).agg(F.coalesce(F.sum("occurrences"), F.lit(0))).first()[0])
+    return failures
 
 
 def _results(df: DataFrame, rules: Sequence[Rule], counts: Mapping[str, int]) -> tuple[int, list[tuple[str, str, int]]]:
@@ -200,14 +206,17 @@ def rule_counts(df: DataFrame, rules: Sequence[Rule]) -> tuple[int, list[tuple[s
     return _results(df, rules, df.agg(*scan_counts(rules)).first().asDict())
 
 
-def write_tested(df: DataFrame, path: str, rules: Sequence[Rule]) -> tuple[DataFrame, int, list[tuple[str, str, int]]]:
+def write_tested(
+    df: DataFrame, path: str, rules: Sequence[Rule], partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, int, list[tuple[str, str, int]]]:
     """Write a table and test it; returns the stored table with the results of `rule_counts`.
 
     Failures of single values are counted while the rows are written.  Only the
-    columns that must be unique are read again.
+    columns that must be unique are read again.  Most bytes are hexadecimal keys,
+    which Zstandard stores in half the space.
     """
     written = Observation()
-    df.observe(written, *scan_counts(rules)).write.mode("overwrite").parquet(path)
+    df.observe(written, *scan_counts(rules)).write.mode("overwrite").option("compression", "zstd").parquet(path, partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored, *_results(stored, rules, written.get)
 
