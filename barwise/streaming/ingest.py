@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.functions import bar_preference_key, utc_date
+from barwise.functions import BAR_VALUE_COLUMNS, bar_preference_key, utc_date
 from barwise.operators.history import clean_daily_panel
 from barwise.operators.monthly import monthly_bars
 from barwise.operators.snapshot import roll_snapshot_through
@@ -69,11 +69,10 @@ def _months(df: DataFrame) -> list[str]:
 
 def latest_copies(bars: DataFrame) -> DataFrame:
     """One bar per (ticker, date): the latest fetch, then the preferred copy."""
-    payload = F.struct(*[F.col(c) for c in WINNER_COLUMNS])
+    values = ("fetched_at", *BAR_VALUE_COLUMNS)  # in the order of the preference, so that the two compress as one
+    payload = F.struct(*values)
     key = bar_preference_key(leading=[F.col("fetched_at")])
-    return bars.groupBy("ticker", "date").agg(F.max_by(payload, key).alias("w")).select(
-        *[F.col(f"w.{c}").alias(c) for c in WINNER_COLUMNS]
-    )
+    return bars.groupBy("ticker", "date").agg(F.max_by(payload, key).alias("w")).select("ticker", "date", "w.*").select(*WINNER_COLUMNS)
 
 
 def upsert_winners(spark: SparkSession, bars: DataFrame, state_path: str) -> list[str]:
