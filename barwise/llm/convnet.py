@@ -8,6 +8,7 @@ and byte value, so applying it is a table lookup.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,17 +24,19 @@ class ByteNetwork:
     pairs: list[list[np.ndarray]] = field(default_factory=list, repr=False)  # made on first use
 
     def pooled(self, windows: np.ndarray, positions: bool = False):
-        """Largest response of each filter per window, and where it occurs if asked for."""
+        """Largest response of each filter per window, and where it first occurs if asked for."""
+        by_place = np.ascontiguousarray(windows.T).astype(np.intp)  # places first, so that pooling runs over long rows
         values, places = [], []
         for table in self.filters:
-            width = len(table)
-            span = windows.shape[1] - width + 1
-            response = table[0][windows[:, :span]]
-            for k in range(1, width):
-                response += table[k][windows[:, k : k + span]]
-            values.append(response.max(axis=1))
+            span = windows.shape[1] - len(table) + 1
+            response = np.take(table[0], by_place[:span], axis=0, mode="clip")
+            for k in range(1, len(table)):
+                response += np.take(table[k], by_place[k : k + span], axis=0, mode="clip")
+            best = response.max(axis=0)
+            values.append(best)
             if positions:
-                places.append(response.argmax(axis=1))
+                order = np.arange(span, dtype=np.int16)[:, None, None]
+                places.append(np.where(response == best, order, np.int16(span - 1)).min(axis=0).astype(np.intp))
         return np.concatenate(values, axis=1), places
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -46,7 +49,7 @@ class ByteNetwork:
             for table in self.filters:
                 steps = [(table[k][:, None] + table[k + 1][None]).reshape(65536, -1) for k in range(0, len(table) - 1, 2)]
                 self.pairs.append(steps + [np.repeat(table[-1], 256, axis=0)] * (len(table) % 2))
-        by_place = windows.T.astype(np.int64)  # places first, so that pooling runs over long rows
+        by_place = windows.T.astype(np.int64)
         keys = by_place << 8
         keys[:-1] |= by_place[1:]
         values = []
@@ -64,18 +67,38 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def fit(windows: np.ndarray, labels: np.ndarray, filters: int = 8, epochs: int = 4, seed: int = 7) -> ByteNetwork:
-    """Fit the network by Adam on windows (rows of bytes) and their labels."""
+def untrained(labels: Sequence[str], filters: int = 8, seed: int | np.random.Generator = 7) -> ByteNetwork:
+    """A network with random weights for these labels."""
+    random = np.random.default_rng(seed)
+    tables = [random.normal(0, 0.2, (w, 256, filters)).astype(np.float32) for w in WIDTHS]
+    return ByteNetwork(list(labels), tables, random.normal(0, 0.1, (filters * len(WIDTHS) + 1, len(labels))).astype(np.float32))
+
+
+def mean_network(networks: Sequence[ByteNetwork], weights: Sequence[float]) -> ByteNetwork:
+    """The weighted mean of networks that were trained from the same one on different rows."""
+    if len(networks) == 1:
+        return networks[0]
+    mean = lambda tables: np.average(tables, axis=0, weights=weights).astype(np.float32)
+    return ByteNetwork(networks[0].labels, [mean(same) for same in zip(*[n.filters for n in networks], strict=True)], mean([n.output for n in networks]))
+
+
+def fit(
+    windows: np.ndarray, labels: np.ndarray, filters: int = 8, epochs: int = 4, seed: int = 7, start: ByteNetwork | None = None, size: int = 64
+) -> ByteNetwork:
+    """Fit a network by Adam on windows (rows of bytes) and their labels, `size` at a time.
+
+    Training goes on from `start` if given, which must know all labels.
+    """
     random = np.random.default_rng(seed)
-    names, target = np.unique(np.asarray(labels, dtype=str), return_inverse=True)
-    net = ByteNetwork(
-        names.tolist(),
-        [random.normal(0, 0.2, (w, 256, filters)).astype(np.float32) for w in WIDTHS],
-        random.normal(0, 0.1, (filters * len(WIDTHS) + 1, len(names))).astype(np.float32),
-    )
+    if start is None:
+        net = untrained(np.unique(np.asarray(labels, dtype=str)).tolist(), filters, random)
+    else:
+        net = ByteNetwork(start.labels, [t.copy() for t in start.filters], start.output.copy())
+        filters = net.filters[0].shape[-1]
+    target = np.searchsorted(net.labels, np.asarray(labels, dtype=str))
     weights = [*net.filters, net.output]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    step, size = 0, 64
+    step = 0
     for _ in range(epochs):
         shuffled = random.permutation(len(windows))
         for at in range(0, len(shuffled), size):
@@ -92,7 +115,7 @@ def fit(windows: np.ndarray, labels: np.ndarray, filters: int = 8, epochs: int =
                 gradient = np.zeros_like(table)
                 part = back[:, i * filters : (i + 1) * filters]
                 for k in range(len(table)):
-                    seen = np.take_along_axis(batch, places[i] + k, axis=1)
+                    seen = batch[np.arange(len(batch))[:, None], places[i] + k]
                     np.add.at(gradient[k], (seen, np.arange(filters)), part)
                 gradients.append(gradient)
             gradients.append(np.vstack((hidden.T @ error, error.sum(axis=0))))

@@ -8,12 +8,15 @@ It is trained on findings labelled by the patterns (a match is a secret) and by
 their form (numbers, parts of addresses and plain words are mostly none); these
 labels only serve the training, and such tokens are judged like all others.  As
 a corpus may hold few secrets, as many examples are made up as there
-are other tokens.  Every finding is held back from training once; the
-threshold is the highest one that still recalls a given share of the secrets then.
+are other tokens.  All different findings take part: tasks train on parts of
+them from a common network, and the mean of their networks is the next common
+one.  Every finding is held back from training once; the threshold is the
+highest one that still recalls a given share of the secrets then.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from bisect import bisect_left, bisect_right
@@ -21,18 +24,21 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.llm.blocks import TextBlock, annotate, find_words, stored
-from barwise.llm.convnet import ByteNetwork, fit
+from barwise.llm.blocks import MULTIPLIER, TextBlock, annotate, find_words, mix, stored
+from barwise.llm.convnet import ByteNetwork, fit, mean_network, untrained
 
 KINDS = ("assign", "access", "hex")
 LEARNED = "token"
 BEFORE, AFTER = 24, 48
 STEP = 24
 MIN_TOKEN = 12
+PART_WINDOWS = 1 << 15  # windows that one task trains on at a time
+SCORES = 100_000  # steps in which scores are counted
 
 _ASSIGN = re.compile(r"""(?ia:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -40,11 +46,13 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _NOT_TOKEN = np.ones(256, dtype=bool)
 _NOT_TOKEN[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"]] = False
-_TOKEN = re.compile(rb"[A-Za-z0-9+/_.=-]*")
 _KEY_BYTES = np.frombuffer((string.ascii_letters + string.digits).encode(), np.uint8)
 _ADDRESS = re.compile(rb"^[0-9./-]+$|\.[a-z]{2,6}$")
 _WORDS = re.compile(rb"[-+/_.=]*(?:[A-Z]?[a-z]+|[A-Z]+)(?:[-+/_.=]+(?:[A-Z]?[a-z]+|[A-Z]+))*[-+/_.=]*")
 
+# The last part of an assignment, without the padding of Base64.
+_VALUE = r"^(?:[A-Za-z0-9+/_.=-]*=)?([A-Za-z0-9+/_.-]{%d,})=*(?![A-Za-z0-9+/_.=-])" % MIN_TOKEN
+
 SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 CANDIDATE = T.StructType([*SPAN.fields, T.StructField("label", T.StringType()), T.StructField("context", T.BinaryType())])
 
@@ -113,84 +121,169 @@ def propose_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None
     return annotate(docs, text, [T.StructField("spans", T.ArrayType(SPAN)), T.StructField("candidates", T.ArrayType(CANDIDATE))], propose, keep)
 
 
-def windows(context: bytes) -> np.ndarray:
-    """A context as rows of equal length, each `STEP` bytes further on."""
-    return np.lib.stride_tricks.sliding_window_view(np.frombuffer(context, np.uint8), BEFORE + AFTER)[::STEP]
+def windows(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts as rows of equal length, each `STEP` bytes further on, and where each context's rows start."""
+    sizes = np.array([len(c) for c in contexts], np.int64)
+    counts = (sizes - BEFORE - AFTER) // STEP + 1
+    first = np.cumsum(counts) - counts
+    at = np.repeat(np.cumsum(sizes) - sizes - first * STEP, counts) + np.arange(counts.sum()) * STEP
+    data = np.frombuffer(b"".join(contexts), np.uint8)
+    return data[at[:, None] + np.arange(BEFORE + AFTER)], first
+
+
+def secret_scores(network: ByteNetwork, rows: np.ndarray) -> np.ndarray:
+    """The probability of a secret in each window."""
+    secret = network.labels.index("secret")
+    return np.concatenate([network.probabilities(rows[at : at + 256])[:, secret] for at in range(0, len(rows), 256)])
 
 
 def highest(network: ByteNetwork, contexts: list[bytes]) -> np.ndarray:
     """For each context, the probability of a secret in the window where it is highest."""
-    parts = [windows(c) for c in contexts]
-    rows = np.concatenate(parts)
-    secret = network.labels.index("secret")
-    scores = np.concatenate([network.probabilities(rows[at : at + 256])[:, secret] for at in range(0, len(rows), 256)])
-    return np.maximum.reduceat(scores, np.cumsum([0, *map(len, parts[:-1])]))
+    rows, first = windows(contexts)
+    return np.maximum.reduceat(secret_scores(network, rows), first)
 
 
-def made_up_secrets(known: np.ndarray, others: np.ndarray, seed: int = 7) -> np.ndarray:
-    """One window for each of `others`, in which characters of known secrets replace the token.
+class SecretMaker:
+    """Makes up secrets that look like known ones.
 
-    Both arguments are windows that start `BEFORE` bytes ahead of a token.  A
-    made-up secret has the length of a known one, and its characters, characters
-    of all known ones, or random letters and digits, as generated keys have.
+    `characters` has a row (length, character, n) for each character of the known
+    secrets of each length.  A made-up secret has the length of a known one, and its
+    characters are drawn from those of all known ones, from those of known ones of
+    its length, or from all letters and digits, as generated keys have.
     """
-    random = np.random.default_rng(seed)
-    tokens = [row[BEFORE:].tobytes() for row in known]
-    values = [re.split(rb"[=:]", _TOKEN.match(t)[0].rstrip(b"="))[-1] for t in tokens]
-    values = [np.frombuffer(v, np.uint8) for v in values if len(v) >= MIN_TOKEN]
-    if not values:
-        return others[:0]
-    every = np.concatenate(values)
-    out = []
-    for i, row in enumerate(others):
-        value = values[random.integers(len(values))]
-        value = random.choice((every, value, _KEY_BYTES)[i % 3], len(value), replace=i % 3 != 1)
-        rest = row[BEFORE + len(_TOKEN.match(row[BEFORE:].tobytes())[0]) :]
-        made = np.concatenate((row[:BEFORE], value, rest, np.zeros(len(row), np.uint8)))
-        out.append(made[: len(row)])
-    return np.array(out, np.uint8).reshape(-1, known.shape[1])
-
-
-def train_detector(findings: DataFrame, per_label: int = 2000, recall: float = 0.95, folds: int = 3) -> tuple[ByteNetwork, float] | None:
+
+    DRAWS = 4096
+
+    def __init__(self, characters: list[tuple[int, int, int]]):
+        counts = np.zeros((AFTER + 1, 256))
+        for length, character, n in characters:
+            counts[length, character] += n
+        self.known = bool(characters)
+        if self.known:
+            self.lengths = self._draws(counts.sum(axis=1) / np.maximum(np.arange(AFTER + 1), 1))
+            counts[0] = counts.sum(axis=0)
+            counts[1, _KEY_BYTES] = 1
+            self.characters = np.array([self._draws(row) if row.any() else np.zeros(self.DRAWS, np.int64) for row in counts], np.uint8)
+
+    def _draws(self, counts: np.ndarray) -> np.ndarray:
+        """Each index as often as its share of the counts."""
+        return np.searchsorted(np.cumsum(counts) / counts.sum(), (np.arange(self.DRAWS) + 0.5) / self.DRAWS)
+
+    def replace(self, rows: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows that start `BEFORE` bytes ahead of a token, with a made-up secret in its place.
+
+        Also returns which of them look like generated keys.  Equal windows with
+        equal seeds get equal secrets.
+        """
+        if not self.known:
+            return rows[:0], np.zeros(0, bool)
+        places = np.arange(AFTER)
+        random = mix(seeds.astype(np.uint64)[:, None] + np.arange(1, AFTER + 3, dtype=np.uint64) * np.uint64(MULTIPLIER))
+        random = (random >> np.uint64(40)).astype(np.int64)
+        length = self.lengths[random[:, 0] % self.DRAWS]
+        source = np.choose(random[:, 1] % 3, (0, length, 1))
+        made = self.characters[source[:, None], random[:, 2:] % self.DRAWS]
+        tail = np.pad(rows[:, BEFORE:], ((0, 0), (0, 1)))  # a zero byte stands for all beyond the window
+        token = _NOT_TOKEN[tail].argmax(axis=1)
+        rest = np.minimum(places + (token - length)[:, None], AFTER)
+        moved = np.take_along_axis(tail, np.maximum(rest, 0), axis=1)
+        return np.concatenate((rows[:, :BEFORE], np.where(places < length[:, None], made, moved)), axis=1), source == 1
+
+
+def train_detector(findings: DataFrame, recall: float = 0.95, folds: int = 3) -> tuple[ByteNetwork, float] | None:
     """Network and threshold from findings with `context` and `label` (`secret` or others).
 
-    About `per_label` findings of each label, chosen by a hash of their context,
-    reach the driver, of each its first window and one chosen by the same hash.
-    Each of `folds` networks scores the findings that it wasn't trained on; the
-    threshold recalls `recall` of their secrets, made-up ones included.  None
-    without secrets or without others.
+    All windows of every different labelled finding are trained on.  The first
+    part of the findings gives a common network; from it, ever more parts are
+    trained on at once, one in a task, and the mean of their networks is the next
+    common one.  In the same way each of `folds` networks is trained without a share
+    of the findings, which it scores; the threshold recalls `recall` of the secrets
+    among them, and as many of those made up like generated keys.  None without
+    secrets or without others.
     """
-    width = BEFORE + AFTER
-    count = F.floor((F.length("context") - width) / STEP) + 1
-    start = F.pmod(F.shiftright(F.xxhash64("context"), 20), count) * STEP + 1
-    chosen = [F.substring("context", at, F.lit(width)).alias(name) for name, at in (("window", start.cast("int")), ("first", F.lit(1)))]
-    known = findings.filter(F.col("label").isNotNull()).select("label", *chosen, F.pmod(F.xxhash64("context"), F.lit(1 << 20)).alias("h"))
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    if "secret" not in counts or len(counts) < 2:
-        return None
-    share = F.lit(per_label) / F.element_at(F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]), F.col("label"))
-    rows = sorted((r["h"], bytes(r["window"]), bytes(r["first"]), r["label"]) for r in known.filter(F.col("h") < share * (1 << 20)).collect())
-    window, first = (np.frombuffer(b"".join(r[i] for r in rows), np.uint8).reshape(-1, width) for i in (1, 2))
-    labels = np.array([r[3] for r in rows])
-    secret = labels == "secret"
-    if secret.all() or not secret.any():
+    different = findings.filter(F.col("label").isNotNull()).select("label", "context").distinct()
+    known = stored(different.withColumn("hash", F.xxhash64("context")), "labelled-findings")
+    known = known.withColumn("fold", F.pmod(F.shiftright("hash", 40), F.lit(folds)).cast("int"))
+    count = F.floor((F.length("context") - BEFORE - AFTER) / STEP) + 1
+    sizes = {(r["label"], r["fold"]): r["n"] for r in known.groupBy("label", "fold").agg(F.sum(count).alias("n")).collect()}
+    labels = sorted({label for label, _ in sizes})
+    if "secret" not in labels or len(labels) < 2:
         return None
-
-    def examples(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        made = made_up_secrets(first[chosen & secret], first[chosen & ~secret])
-        return np.concatenate((window[chosen], made)), np.append(labels[chosen], ["secret"] * len(made))
-
-    fold = np.zeros(len(rows), np.int64)
-    for kind in (secret, ~secret):
-        fold[kind] = np.arange(kind.sum()) % folds
-    held = []
-    for i in range(folds):
-        trained, judged = examples(fold != i), examples(fold == i)
-        if len(set(trained[1])) > 1 and "secret" in trained[1]:
-            network = fit(*trained, epochs=4)
-            held.append(network.probabilities(judged[0][judged[1] == "secret"])[:, network.labels.index("secret")])
-    scores = np.sort(np.concatenate([*held, []]))
-    return fit(*examples(np.ones(len(rows), bool)), epochs=4), float(scores[int((1 - recall) * len(scores))]) if len(scores) else 0.5
+    token = F.decode(F.substring("context", BEFORE + 1, AFTER), "ISO-8859-1")
+    values = known.filter("label = 'secret'").select("fold", F.regexp_extract(token, _VALUE, 1).alias("value")).filter("value != ''")
+    spelled = values.select("fold", F.length("value").alias("length"), F.explode(F.split("value", "")).alias("character"))
+    characters = spelled.filter("character != ''").groupBy("fold", "length", F.ascii("character").alias("character")).count().orderBy("fold", "length", "character").collect()
+    makers = [SecretMaker([tuple(r)[1:] for r in characters if r["fold"] == i]) for i in range(folds)]
+
+    def made_up(contexts: list[bytes], hashes: np.ndarray, fold: int) -> tuple[np.ndarray, np.ndarray]:
+        first = np.frombuffer(b"".join(c[: BEFORE + AFTER] for c in contexts), np.uint8).reshape(-1, BEFORE + AFTER)
+        return makers[fold].replace(first, hashes)
+
+    total = sum(sizes.values())
+    parts = -(-total // PART_WINDOWS)
+    epochs = min(max(PART_WINDOWS // total, 1), 16)  # few findings are gone through repeatedly
+    networks = [untrained(labels)] * (folds + 1)  # the last one is trained on all folds
+
+    def learn(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("context", "ascending"), ("label", "ascending")])
+        fold, label, hashes = (table[c].to_numpy() for c in ("fold", "label", "hash"))
+        contexts = np.array([*table["context"].to_pylist(), None], object)[:-1]
+        rows, first = windows(contexts.tolist())
+        counts = np.diff([*first, len(rows)])
+        examples = [(rows, np.repeat(label, counts), np.repeat(fold, counts))]
+        for i in range(folds):
+            others = (fold == i) & (label != "secret")
+            made, _ = made_up(contexts[others].tolist(), hashes[others], i)
+            examples.append((made, np.full(len(made), "secret"), np.full(len(made), i)))
+        rows, label, fold = (np.concatenate(x) for x in zip(*examples, strict=True))
+        label = label.astype(str)
+        trained = [fit(rows[fold != i], label[fold != i], epochs=epochs, start=network, size=128) for i, network in enumerate(networks)]
+        return pa.table({"part": table["part"][:1], "weight": [len(rows)], "networks": [cloudpickle.dumps(trained)]})
+
+    def merged(rows: list[dict]) -> list[ByteNetwork]:
+        rows = sorted(rows, key=itemgetter("part"))
+        return [mean_network(same, [r["weight"] for r in rows]) for same in zip(*[cloudpickle.loads(r["networks"]) for r in rows], strict=True)]
+
+    def merge(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        return pa.table({"part": [min(r["part"] for r in rows)], "weight": [sum(r["weight"] for r in rows)], "networks": [cloudpickle.dumps(merged(rows))]})
+
+    schema = "part bigint, weight bigint, networks binary"
+    placed = known.withColumn("part", F.pmod("hash", F.lit(parts)))
+    start, end = 0, 1
+    while start < parts:
+        learned = placed.filter(F.col("part").between(start, end - 1)).groupBy("part").applyInArrow(learn, schema)
+        if end - start > 8:
+            learned = learned.groupBy(F.pmod("part", F.lit(math.isqrt(end - start)))).applyInArrow(merge, schema)
+        rows = [r.asDict() for r in learned.collect()]  # the root of the number of parts, at most
+        networks = merged(rows) if rows else networks
+        start, end = end, min(8 * end, parts)
+
+    # A fold is judged if others have findings of both kinds.
+    judged = [i for i in range(folds) if len({label == "secret" for label, fold in sizes if fold != i}) == 2]
+
+    def judge(batches):
+        for batch in batches:
+            fold, label, hashes = (batch[c].to_numpy(zero_copy_only=False) for c in ("fold", "label", "hash"))
+            contexts = np.array([*batch["context"].to_pylist(), None], object)[:-1]
+            for i in judged:
+                others = (fold == i) & (label != "secret")
+                made, generated = made_up(contexts[others].tolist(), hashes[others], i)
+                alike = contexts[(fold == i) & (label == "secret")].tolist()
+                scores = [highest(networks[i], alike)] if alike else []
+                scores += [secret_scores(networks[i], made)] if len(made) else []
+                if scores:
+                    steps = np.floor(np.concatenate(scores) * SCORES).astype(np.int64)
+                    yield pa.RecordBatch.from_pydict({"generated": np.append(np.zeros(len(alike), bool), generated), "step": steps})
+
+    scores = known.mapInArrow(judge, "generated boolean, step bigint").groupBy("generated", "step").count().orderBy("step").collect()
+    thresholds = []
+    for kind in (False, True):
+        steps, counts = (np.array([r[c] for r in scores if r["generated"] == kind], np.int64) for c in ("step", "count"))
+        if len(steps):
+            reached = np.cumsum(counts)
+            thresholds.append(int(steps[np.searchsorted(reached, int((1 - recall) * reached[-1]), side="right")]) / SCORES)
+    return networks[-1], min(thresholds, default=0.5)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
