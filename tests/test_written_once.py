@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from barwise.plans.published import PART, by_period, publish_model
 from barwise.operators.quality import Rule, write_tested
+from barwise.operators.volatility import daily_returns, daily_returns_by_month
+from barwise.plans.published import PART, by_period, publish_model
 from barwise.sources import store
 
 
@@ -33,3 +34,24 @@ def test_partitions_are_replaced_without_a_second_copy(spark, tmp_path, monkeypa
     rows = store.read_stored(spark, path, spark.read.parquet(path).schema)
     store.replace_partitions(spark, rows.where("p IN ('a', 'b') AND v = 1"), path, ("p",), touched=["a", "b"])
     assert sorted(tuple(r) for r in spark.read.schema("v int, p string").parquet(path).collect()) == [(1, "a"), (4, "c")]
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Repartition")
+
+
+def test_a_table_is_stored_by_period_without_another_shuffle(spark):
+    rows = spark.range(100).selectExpr("'A' AS ticker", "date_add(DATE'2024-01-01', int(id)) AS month_date")
+    stored = by_period(rows)
+    assert _shuffles(stored) == 0 and "Rebalance" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted({r[PART] for r in stored.collect()}) == ["2024-01", "2024-02", "2024-03", "2024-04"]
+
+
+def test_returns_by_month_carry_the_last_close_over_months_without_bars(spark):
+    days = [("A", 1, 30), ("A", 1, 31), ("A", 4, 2), ("A", 4, 3), ("A", 5, 1), ("B", 4, 2), ("B", 5, 2), (None, 1, 2), (None, 3, 1)]
+    bars = [(t, dt.date(2024, m, d), 10.0 + i * i) for i, (t, m, d) in enumerate(days)]
+    panel = spark.createDataFrame(bars, "ticker string, trading_date date, close_price double")
+    got = daily_returns_by_month(panel)
+    assert _shuffles(got) == 1
+    assert sorted(map(str, got.collect())) == sorted(map(str, daily_returns(panel).collect()))
+    assert got.count() == 6
