@@ -79,6 +79,23 @@ def test_incremental_load_newest_wins_and_is_idempotent(spark, history_table):
     assert not any(r[0] == "ZZZ" for r in once)
 
 
+def test_first_load_stores_the_merged_history_at_once(spark, history_table, monkeypatch):
+    fetched = dt.datetime(2025, 2, 18, 20, 48)
+    resp = responses(spark, [("AAA", D(2025, 2, 18), D(2025, 2, 19), fetched, [(D(2025, 2, 18), 10.0, 300.0), (D(2025, 2, 19), 12.0, 5.0)])])
+    universe = spark.createDataFrame([("AAA",)], "ticker string")
+    raw = spark.createDataFrame(ld.read_history(spark, history_table).collect(), HISTORY_SCHEMA)
+    for day in ("2025-02-18", "2025-02-20"):  # nothing landed on the second day
+        work = fresh_dir(spark, "test-first")
+        two_steps = f"{work}/two-steps"
+        ld.create_history(spark, raw, two_steps)
+        months = ld.incremental_load(spark, two_steps, resp, universe, day, work)["months_rewritten"]
+        with monkeypatch.context() as patched:
+            patched.setattr(ld, "replace_partitions", None)  # no stored month is written again
+            loaded = ld.incremental_load(spark, f"{work}/history", resp, universe, day, work, raw)
+        assert loaded["months_rewritten"] == months
+        assert rows_of(ld.read_history(spark, f"{work}/history")) == rows_of(ld.read_history(spark, two_steps))
+
+
 def test_empty_batch_only_purges(spark, history_table):
     resp = spark.createDataFrame([], RESPONSE_SCHEMA)
     universe = spark.createDataFrame([("AAA",)], "ticker string")
