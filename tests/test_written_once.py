@@ -7,7 +7,8 @@ import os
 
 from barwise.operators.quality import Rule, write_tested
 from barwise.operators.volatility import daily_returns, daily_returns_by_month
-from barwise.plans.published import PART, by_period, publish_model
+from barwise.plans.published import PART, by_period, publish_model, replace_periods
+from barwise.plans.refresh import changes_by_period
 from barwise.sources import store
 
 
@@ -55,3 +56,20 @@ def test_returns_by_month_carry_the_last_close_over_months_without_bars(spark):
     assert _shuffles(got) == 1
     assert sorted(map(str, got.collect())) == sorted(map(str, daily_returns(panel).collect()))
     assert got.count() == 6
+
+
+def test_periods_are_replaced_without_a_shuffle(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/table"
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], f"v int, {PART} string").write.partitionBy(PART).parquet(path)
+    rows = spark.createDataFrame([(4, "a")], f"v int, {PART} string")
+    monkeypatch.setattr(type(rows), "hint", None)  # rows are not gathered by period
+    replace_periods(rows, path, ["a", "b"])
+    assert sorted(tuple(r) for r in spark.read.schema(f"v int, {PART} string").parquet(path).collect()) == [(3, "c"), (4, "a")]
+
+
+def test_changed_texts_and_keys_are_found(spark):
+    key, other = "0f" * 16, "0e" * 16
+    before = [key, key, key, "x", "x", None, None, "", key.upper()]
+    after = [key, other, "x", "x", "y", None, "", None, key]
+    old, new = (spark.createDataFrame([(i, str(i), t) for i, t in enumerate(texts)], f"id int, {PART} string, t string") for texts in (before, after))
+    assert sorted(r[PART] for r in changes_by_period(old, new, ["id"]).collect()) == ["1", "2", "4", "6", "7", "8"]
